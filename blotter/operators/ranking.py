@@ -27,14 +27,11 @@ def global_top_n(df: DataFrame, measure: str, n: int, rank_col: str = "rank") ->
 
     rank = 1 + number of rows with a strictly larger measure. No step moves
     the table into one partition: the n-th largest value comes from a
-    distributed top-n, and ranks come from a histogram of measure values
+    distributed top-n (a scalar subquery), and ranks come from a histogram of measure values
     (one row per distinct value among the kept rows).
     """
-    cutoff = (
-        df.select(measure).orderBy(F.col(measure).desc()).limit(n)
-        .agg(F.min(measure).alias("_cutoff"))
-    )
-    kept = df.join(F.broadcast(cutoff), F.col(measure) >= F.col("_cutoff")).drop("_cutoff")
+    cutoff = df.select(measure).orderBy(F.col(measure).desc()).limit(n).agg(F.min(measure)).scalar()
+    kept = df.where(F.col(measure) >= cutoff)
     histogram = kept.groupBy(measure).agg(F.count("*").alias("_n"))
     w = Window.orderBy(F.col(measure).desc()).rowsBetween(Window.unboundedPreceding, -1)
     ranks = histogram.select(
