@@ -1,10 +1,10 @@
 """Geodesic distance on the WGS-84 ellipsoid, as native Spark expressions.
 
-The inverse formula of Vincenty (1975) is iterated a fixed number of times.
-Each iteration is its own projection: chaining the steps as separate
-``select``s keeps every expression small (a nested expression would grow
-exponentially with the iterations) and keeps the whole computation inside
-whole-stage generated code, with no Python worker involved.
+The inverse formula of Vincenty (1975) is iterated a fixed number of times
+inside one ``aggregate`` expression, evaluated in the JVM with no Python
+worker involved. Unrolling the iterations into chained projections instead
+would bloat the plan: Catalyst's constraint inference over dozens of aliased
+projections exhausts driver memory as soon as a join sits above them.
 
 Vincenty converges to well below a micrometre for points within a city. Near
 antipodal points it may not converge; the distance is then NULL rather than a
@@ -26,108 +26,80 @@ WGS84_B_KM = WGS84_A_KM * (1 - WGS84_F)
 ITERATIONS = 12
 CONVERGENCE = 1e-12
 
-_P = "_geo_"
 
+def geodesic_km(lat1: Column | str, lon1: Column | str, lat2: Column | str, lon2: Column | str,
+                iterations: int = ITERATIONS) -> Column:
+    """Km between (lat1, lon1) and (lat2, lon2), given in degrees, on WGS-84.
 
-def _c(name: str) -> Column:
-    return F.col(_P + name)
-
-
-def _div(a: Column, b: Column) -> Column:
-    return F.try_divide(a, b)
-
-
-def _terms(lam: Column) -> dict[str, Column]:
-    """sin(sigma), cos(sigma), sigma, cos^2(alpha) and cos(2 sigma_m) for one lambda."""
-    sin_lam, cos_lam = F.sin(lam), F.cos(lam)
-    su1, cu1, su2, cu2 = _c("su1"), _c("cu1"), _c("su2"), _c("cu2")
-    sin_sigma = F.sqrt((cu2 * sin_lam) ** 2 + (cu1 * su2 - su1 * cu2 * cos_lam) ** 2)
-    return {
-        "sin_lam": sin_lam,
-        "sin_sigma": sin_sigma,
-        "cos_sigma": su1 * su2 + cu1 * cu2 * cos_lam,
-    }
-
-
-def _angles() -> dict[str, Column]:
-    sin_sigma, cos_sigma = _c("sin_sigma"), _c("cos_sigma")
-    # Coincident points have sin(sigma) = 0; their alpha is irrelevant.
-    sin_alpha = F.coalesce(_div(_c("cu1") * _c("cu2") * _c("sin_lam"), sin_sigma), F.lit(0.0))
-    cos2_alpha = 1 - sin_alpha * sin_alpha
-    return {
-        "sigma": F.atan2(sin_sigma, cos_sigma),
-        "sin_alpha": sin_alpha,
-        "cos2_alpha": cos2_alpha,
-        # A line along the equator has cos^2(alpha) = 0 and cos(2 sigma_m) = 0.
-        "cos_2sm": F.coalesce(cos_sigma - _div(2 * _c("su1") * _c("su2"), cos2_alpha), F.lit(0.0)),
-    }
+    One compact expression: the iteration runs inside ``aggregate`` over a
+    fixed-length sequence, with a struct accumulator, so each step's values
+    are computed once per row and the plan stays small however the column is
+    used (joins and filters above it included). Even steps compute
+    sin/cos(sigma) from lambda, odd steps the new lambda from those.
+    """
+    c = {k: (F.col(v) if isinstance(v, str) else v) for k, v in
+         {"lat1": lat1, "lon1": lon1, "lat2": lat2, "lon2": lon2}.items()}
+    f, a, b = WGS84_F, WGS84_A_KM, WGS84_B_KM
+    big_l = F.radians(c["lon2"] - c["lon1"])
+    u1 = F.atan((1 - f) * F.tan(F.radians(c["lat1"])))
+    u2 = F.atan((1 - f) * F.tan(F.radians(c["lat2"])))
+    zero = F.lit(0.0)
+    init = F.struct(
+        F.sin(u1).alias("su1"), F.cos(u1).alias("cu1"), F.sin(u2).alias("su2"), F.cos(u2).alias("cu2"),
+        big_l.alias("L"), big_l.alias("lam"), big_l.alias("prev"),
+        zero.alias("sl"), zero.alias("ss"), zero.alias("cs"),
+        zero.alias("sg"), zero.alias("sa"), zero.alias("ca"), zero.alias("cm"),
+    )
 
+    def step(acc: Column, i: Column) -> Column:
+        su1, cu1, su2, cu2 = acc["su1"], acc["cu1"], acc["su2"], acc["cu2"]
+        lam, sl, ss, cs = acc["lam"], acc["sl"], acc["ss"], acc["cs"]
+        even = i % 2 == 0
+        # Even step: sin(lambda), sin(sigma), cos(sigma) for the current lambda.
+        new_sl = F.sin(lam)
+        new_ss = F.sqrt((cu2 * new_sl) ** 2 + (cu1 * su2 - su1 * cu2 * F.cos(lam)) ** 2)
+        new_cs = su1 * su2 + cu1 * cu2 * F.cos(lam)
+        # Odd step: sigma, alpha, 2 sigma_m and the next lambda. Coincident
+        # points have sin(sigma) = 0 and a line along the equator has
+        # cos^2(alpha) = 0; both guards avoid dividing by zero.
+        sa = F.coalesce(F.try_divide(cu1 * cu2 * sl, ss), F.lit(0.0))
+        ca = 1 - sa * sa
+        cm = F.coalesce(cs - F.try_divide(2 * su1 * su2, ca), F.lit(0.0))
+        sg = F.atan2(ss, cs)
+        cc = f / 16 * ca * (4 + f * (4 - 3 * ca))
+        new_lam = acc["L"] + (1 - cc) * f * sa * (sg + cc * ss * (cm + cc * cs * (-1 + 2 * cm * cm)))
+
+        def pick(when_even: Column, when_odd: Column) -> Column:
+            return F.when(even, when_even).otherwise(when_odd)
+
+        return F.struct(
+            su1.alias("su1"), cu1.alias("cu1"), su2.alias("su2"), cu2.alias("cu2"), acc["L"].alias("L"),
+            pick(lam, new_lam).alias("lam"), pick(acc["prev"], lam).alias("prev"),
+            pick(new_sl, sl).alias("sl"), pick(new_ss, ss).alias("ss"), pick(new_cs, cs).alias("cs"),
+            pick(acc["sg"], sg).alias("sg"), pick(acc["sa"], sa).alias("sa"),
+            pick(acc["ca"], ca).alias("ca"), pick(acc["cm"], cm).alias("cm"),
+        )
 
-def _next_lambda() -> Column:
-    f = WGS84_F
-    cos2_alpha, cos_2sm = _c("cos2_alpha"), _c("cos_2sm")
-    c = f / 16 * cos2_alpha * (4 + f * (4 - 3 * cos2_alpha))
-    return _c("L") + (1 - c) * f * _c("sin_alpha") * (
-        _c("sigma") + c * _c("sin_sigma") * (cos_2sm + c * _c("cos_sigma") * (-1 + 2 * cos_2sm * cos_2sm))
-    )
+    def finish(acc: Column) -> Column:
+        ss, cs, sg, ca, cm = acc["ss"], acc["cs"], acc["sg"], acc["ca"], acc["cm"]
+        u_sq = ca * ((a * a - b * b) / (b * b))
+        big_a = 1 + u_sq / 16384 * (4096 + u_sq * (-768 + u_sq * (320 - 175 * u_sq)))
+        big_b = u_sq / 1024 * (256 + u_sq * (-128 + u_sq * (74 - 47 * u_sq)))
+        delta = big_b * ss * (cm + big_b / 4 * (
+            cs * (-1 + 2 * cm * cm) - big_b / 6 * cm * (-3 + 4 * ss * ss) * (-3 + 4 * cm * cm)))
+        return (
+            F.when(ss == 0, F.lit(0.0))
+            .when(F.abs(acc["lam"] - acc["prev"]) <= CONVERGENCE, b * big_a * (sg - delta))
+        )
 
+    steps = F.sequence(F.lit(0), F.lit(2 * iterations - 1))
+    return F.aggregate(steps, init, step, finish)
 
-def with_geodesic_km(
-    df: DataFrame,
-    lat1: str,
-    lon1: str,
-    lat2: str,
-    lon2: str,
-    out: str = "distance_km",
-    iterations: int = ITERATIONS,
-) -> DataFrame:
-    """``df`` with a column ``out``: km between (lat1, lon1) and (lat2, lon2), in degrees.
 
-    Apply filters before this step: a filter on the result would be pushed
-    through every stage and inline the whole chain into the condition.
-    """
-    keep = [F.col(c) for c in df.columns]
-    one_minus_f = 1 - WGS84_F
-    g = df.select(
-        *keep,
-        F.radians(F.col(lon2) - F.col(lon1)).alias(_P + "L"),
-        F.atan(one_minus_f * F.tan(F.radians(F.col(lat1)))).alias(_P + "u1"),
-        F.atan(one_minus_f * F.tan(F.radians(F.col(lat2)))).alias(_P + "u2"),
-    )
-    g = g.select(
-        *keep,
-        _c("L"),
-        F.sin(_c("u1")).alias(_P + "su1"),
-        F.cos(_c("u1")).alias(_P + "cu1"),
-        F.sin(_c("u2")).alias(_P + "su2"),
-        F.cos(_c("u2")).alias(_P + "cu2"),
-        _c("L").alias(_P + "lam"),
-    )
-    base = [_c(n) for n in ("L", "su1", "cu1", "su2", "cu2")]
-    for _ in range(iterations):
-        g = g.select(*keep, *base, _c("lam"), *[v.alias(_P + k) for k, v in _terms(_c("lam")).items()])
-        g = g.select(*keep, *base, _c("lam"), _c("sin_lam"), _c("sin_sigma"), _c("cos_sigma"),
-                     *[v.alias(_P + k) for k, v in _angles().items()])
-        g = g.select(*keep, *base, _c("lam").alias(_P + "prev"), _c("sin_sigma"), _c("cos_sigma"),
-                     _c("sigma"), _c("cos2_alpha"), _c("cos_2sm"), _next_lambda().alias(_P + "lam"))
-    a, b = WGS84_A_KM, WGS84_B_KM
-    u2 = _c("cos2_alpha") * (a * a - b * b) / (b * b)
-    big_a = 1 + u2 / 16384 * (4096 + u2 * (-768 + u2 * (320 - 175 * u2)))
-    big_b = u2 / 1024 * (256 + u2 * (-128 + u2 * (74 - 47 * u2)))
-    g = g.select(*keep, _c("prev"), _c("lam"), _c("sin_sigma"), _c("cos_sigma"), _c("sigma"),
-                 _c("cos_2sm"), big_a.alias(_P + "A"), big_b.alias(_P + "B"))
-    cos_2sm, sin_sigma, cos_sigma, bb = _c("cos_2sm"), _c("sin_sigma"), _c("cos_sigma"), _c("B")
-    delta_sigma = bb * sin_sigma * (
-        cos_2sm + bb / 4 * (
-            cos_sigma * (-1 + 2 * cos_2sm * cos_2sm)
-            - bb / 6 * cos_2sm * (-3 + 4 * sin_sigma * sin_sigma) * (-3 + 4 * cos_2sm * cos_2sm)
-        )
-    )
-    distance = (
-        F.when(sin_sigma == 0, F.lit(0.0))
-        .when(F.abs(_c("lam") - _c("prev")) <= CONVERGENCE, b * _c("A") * (_c("sigma") - delta_sigma))
-    )
-    return g.select(*keep, distance.alias(out))
+def with_geodesic_km(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str,
+                     out: str = "distance_km", iterations: int = ITERATIONS) -> DataFrame:
+    """``df`` with a column ``out``: the geodesic km between (lat1, lon1) and (lat2, lon2)."""
+    return df.withColumn(out, geodesic_km(lat1, lon1, lat2, lon2, iterations))
 
 
 def geodesic_km_reference(lat1: float, lon1: float, lat2: float, lon2: float) -> float | None:
@@ -166,16 +138,19 @@ def geodesic_km_reference(lat1: float, lon1: float, lat2: float, lon2: float) ->
 
 def geodesic_sql(source: str, lat1: str, lon1: str, lat2: str, lon2: str,
                  out: str = "distance_km", iterations: int = ITERATIONS) -> str:
-    """The same staged computation as SQL CTEs over ``source`` (DuckDB or Spark SQL).
+    """The same staged computation as DuckDB SQL CTEs over ``source``.
+
+    Every step is materialized: inlined, the chained steps would repeat
+    expressions exponentially.
 
     Returns the text of a CTE list ending in a relation named ``geo_out`` that
     carries every column of ``source`` plus ``out``.
     """
     f, a, b = WGS84_F, WGS84_A_KM, WGS84_B_KM
     ctes = [
-        f"geo_0 AS (SELECT *, radians({lon2} - {lon1}) AS g_l, "
+        f"geo_0 AS MATERIALIZED (SELECT *, radians({lon2} - {lon1}) AS g_l, "
         f"atan({1 - f!r} * tan(radians({lat1}))) AS g_u1, atan({1 - f!r} * tan(radians({lat2}))) AS g_u2 FROM {source})",
-        "geo_1 AS (SELECT *, sin(g_u1) AS g_su1, cos(g_u1) AS g_cu1, sin(g_u2) AS g_su2, cos(g_u2) AS g_cu2, "
+        "geo_1 AS MATERIALIZED (SELECT *, sin(g_u1) AS g_su1, cos(g_u1) AS g_cu1, sin(g_u2) AS g_su2, cos(g_u2) AS g_cu2, "
         "g_l AS g_lam0 FROM geo_0)",
     ]
     prev = "geo_1"
@@ -183,40 +158,40 @@ def geodesic_sql(source: str, lat1: str, lon1: str, lat2: str, lon2: str,
         lam = f"g_lam{i}"
         t = f"geo_t{i}"
         ctes.append(
-            f"{t}a AS (SELECT *, sin({lam}) AS g_sl{i}, "
+            f"{t}a AS MATERIALIZED (SELECT *, sin({lam}) AS g_sl{i}, "
             f"sqrt(pow(g_cu2 * sin({lam}), 2) + pow(g_cu1 * g_su2 - g_su1 * g_cu2 * cos({lam}), 2)) AS g_ss{i}, "
             f"g_su1 * g_su2 + g_cu1 * g_cu2 * cos({lam}) AS g_cs{i} FROM {prev})"
         )
         ctes.append(
-            f"{t}b AS (SELECT *, atan2(g_ss{i}, g_cs{i}) AS g_sg{i}, "
+            f"{t}b AS MATERIALIZED (SELECT *, atan2(g_ss{i}, g_cs{i}) AS g_sg{i}, "
             f"coalesce(g_cu1 * g_cu2 * g_sl{i} / nullif(g_ss{i}, 0), 0) AS g_sa{i} FROM {t}a)"
         )
         ctes.append(
-            f"{t}c AS (SELECT *, 1 - g_sa{i} * g_sa{i} AS g_ca{i} FROM {t}b)"
+            f"{t}c AS MATERIALIZED (SELECT *, 1 - g_sa{i} * g_sa{i} AS g_ca{i} FROM {t}b)"
         )
         ctes.append(
-            f"{t}d AS (SELECT *, coalesce(g_cs{i} - 2 * g_su1 * g_su2 / nullif(g_ca{i}, 0), 0) AS g_cm{i}, "
+            f"{t}d AS MATERIALIZED (SELECT *, coalesce(g_cs{i} - 2 * g_su1 * g_su2 / nullif(g_ca{i}, 0), 0) AS g_cm{i}, "
             f"{f!r} / 16 * g_ca{i} * (4 + {f!r} * (4 - 3 * g_ca{i})) AS g_c{i} FROM {t}c)"
         )
         ctes.append(
-            f"{t}e AS (SELECT *, g_l + (1 - g_c{i}) * {f!r} * g_sa{i} * (g_sg{i} + g_c{i} * g_ss{i} * "
+            f"{t}e AS MATERIALIZED (SELECT *, g_l + (1 - g_c{i}) * {f!r} * g_sa{i} * (g_sg{i} + g_c{i} * g_ss{i} * "
             f"(g_cm{i} + g_c{i} * g_cs{i} * (-1 + 2 * g_cm{i} * g_cm{i}))) AS g_lam{i + 1} FROM {t}d)"
         )
         prev = f"{t}e"
     k = iterations - 1
     ctes.append(
-        f"geo_u AS (SELECT *, g_ca{k} * ({a * a - b * b!r}) / ({b * b!r}) AS g_usq FROM {prev})"
+        f"geo_u AS MATERIALIZED (SELECT *, g_ca{k} * ({a * a - b * b!r}) / ({b * b!r}) AS g_usq FROM {prev})"
     )
     ctes.append(
-        "geo_ab AS (SELECT *, 1 + g_usq / 16384 * (4096 + g_usq * (-768 + g_usq * (320 - 175 * g_usq))) AS g_ba, "
+        "geo_ab AS MATERIALIZED (SELECT *, 1 + g_usq / 16384 * (4096 + g_usq * (-768 + g_usq * (320 - 175 * g_usq))) AS g_ba, "
         "g_usq / 1024 * (256 + g_usq * (-128 + g_usq * (74 - 47 * g_usq))) AS g_bb FROM geo_u)"
     )
     ctes.append(
-        f"geo_d AS (SELECT *, g_bb * g_ss{k} * (g_cm{k} + g_bb / 4 * (g_cs{k} * (-1 + 2 * g_cm{k} * g_cm{k}) "
+        f"geo_d AS MATERIALIZED (SELECT *, g_bb * g_ss{k} * (g_cm{k} + g_bb / 4 * (g_cs{k} * (-1 + 2 * g_cm{k} * g_cm{k}) "
         f"- g_bb / 6 * g_cm{k} * (-3 + 4 * g_ss{k} * g_ss{k}) * (-3 + 4 * g_cm{k} * g_cm{k}))) AS g_ds FROM geo_ab)"
     )
     ctes.append(
-        f"geo_out AS (SELECT * EXCLUDE (g_ds), CASE WHEN g_ss{k} = 0 THEN 0.0 "
+        f"geo_out AS MATERIALIZED (SELECT * EXCLUDE (g_ds), CASE WHEN g_ss{k} = 0 THEN 0.0 "
         f"WHEN abs(g_lam{iterations} - g_lam{k}) <= {CONVERGENCE!r} THEN {b!r} * g_ba * (g_sg{k} - g_ds) END AS {out} "
         f"FROM geo_d)"
     )
