@@ -102,7 +102,7 @@ def with_geodesic_km(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str,
     return df.withColumn(out, geodesic_km(lat1, lon1, lat2, lon2, iterations))
 
 
-def geodesic_km_reference(lat1: float, lon1: float, lat2: float, lon2: float) -> float | None:
+def geodesic_km_python(lat1: float, lon1: float, lat2: float, lon2: float) -> float | None:
     """The same formula in plain Python, for checking one pair of points."""
     f, a, b = WGS84_F, WGS84_A_KM, WGS84_B_KM
     big_l = math.radians(lon2 - lon1)

@@ -1,6 +1,6 @@
-"""DuckDB text of the shared steps, used by the reference SQL of the jobs.
+"""DuckDB text of the shared steps, used by the independent SQL of the jobs.
 
-Each job's reference SQL states its result independently of the Spark plan;
+Each job's SQL states its result apart from the Spark plan;
 the test suite runs it in DuckDB over the same Parquet tables (registered as
 views under their table names) and compares the rows.
 """

@@ -1,4 +1,4 @@
-"""Geocoding, income and station-distance jobs against their reference SQL."""
+"""Geocoding, income and station-distance jobs against their independent SQL."""
 
 import pytest
 
@@ -30,5 +30,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, tables_dir, duckdb_con, job, sql):
+def test_matches_independent_sql(spark, tables_dir, duckdb_con, job, sql):
     assert_same_rows(job(spark, tables_dir), sql, duckdb_con)

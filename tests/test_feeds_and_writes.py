@@ -1,4 +1,4 @@
-"""Feed parsing against a brute-force Python parser; write jobs against reference SQL."""
+"""Feed parsing against a brute-force Python parser; write jobs against independent SQL."""
 
 import csv
 import os
@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.functions.codes import day_part
-from blotter.functions.geodesic import geodesic_km_reference
+from blotter.functions.geodesic import geodesic_km_python
 from blotter.plans import feeds, ingest, quality
 from blotter.schemas import EXPORT_HEADER, REPORT_FIELDS
 from conftest import assert_same_rows, normalise_rows
@@ -109,7 +109,7 @@ def test_division_distance_from_lines(spark, tables_dir, feed_truth):
             continue
         for s in st[st.prec == _int(area)].itertuples():
             n, tot = sums.get(s.division, (0, 0.0))
-            sums[s.division] = (n + 1, tot + geodesic_km_reference(lat, lon, s.y, s.x))
+            sums[s.division] = (n + 1, tot + geodesic_km_python(lat, lon, s.y, s.x))
     got = {r.division: (r.incidents_total, r.average_distance)
            for r in feeds.division_distance_from_lines(spark, tables_dir).collect()}
     assert got == {d: (n, round(tot / n, 4)) for d, (n, tot) in sums.items()}
@@ -141,7 +141,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, tables_dir, duckdb_con, job, sql):
+def test_matches_independent_sql(spark, tables_dir, duckdb_con, job, sql):
     assert_same_rows(job(spark, tables_dir), sql, duckdb_con)
 
 

@@ -1,4 +1,4 @@
-"""Location, time-run and delay jobs: reference SQL, exact bounds and a brute-force graph."""
+"""Location, time-run and delay jobs: independent SQL, exact bounds and a brute-force graph."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, tables_dir, duckdb_con, job, sql):
+def test_matches_independent_sql(spark, tables_dir, duckdb_con, job, sql):
     assert_same_rows(job(spark, tables_dir), sql, duckdb_con)
 
 

@@ -1,4 +1,4 @@
-"""Day-part, descent and offence reports against their reference SQL."""
+"""Day-part, descent and offence reports against their independent SQL."""
 
 import pytest
 
@@ -28,7 +28,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, tables_dir, duckdb_con, job, sql):
+def test_matches_independent_sql(spark, tables_dir, duckdb_con, job, sql):
     assert_same_rows(job(spark, tables_dir), sql, duckdb_con)
 
 
