@@ -143,21 +143,36 @@ SELECT income_band, rank, zip_code, income FROM b WHERE rank <= 3
 """
 
 
+def _banded(per_zip: DataFrame, n: int, by: tuple[str, ...] = ()) -> DataFrame:
+    """Rows of ``per_zip`` whose ZIP is among the n highest or n lowest incomes, tagged with the band.
+
+    ``per_zip`` has one row per (by, ZIP, label); ZIPs are ranked with a
+    dense rank over (income, ZIP), so every row of a ZIP shares its rank.
+    The aggregate is bounded by the income table's ZIPs times the fixed
+    label set (per ``by`` group), so ranking it needs no further shuffle of
+    the reports and the reports are scanned once.
+    """
+    bands = []
+    for band, order in (("highest", F.col("income").desc()), ("lowest", F.col("income").asc())):
+        w = Window.partitionBy(*by).orderBy(order, F.col("zip_code").asc())
+        bands.append(per_zip.withColumn("_rank", F.dense_rank().over(w)).where(F.col("_rank") <= n)
+                     .drop("_rank").withColumn("income_band", F.lit(band)))
+    return bands[0].unionByName(bands[1])
+
+
 def descent_by_income_extremes(spark: SparkSession, tables_dir: str, year: int = EXTREMES_YEAR,
                                n: int = EXTREME_ZIPS) -> DataFrame:
     """Victim descent counts in the n highest- and n lowest-income ZIPs, for the year's older-file reports.
 
-    One lazy plan: matched rows are first aggregated to (ZIP, income, label)
-    counts; both the band choice and the label counts read that aggregate,
-    whose shuffle Spark reuses, so the reports are scanned and joined once.
+    One lazy plan and one scan: matched rows are aggregated to (ZIP, income,
+    label) counts, the ZIPs are ranked on that small aggregate, and the band
+    totals are summed from it.
     """
     matched = with_zip_income(_older_year_with_descent(spark, tables_dir, year), spark, tables_dir)
     per_zip = matched.where(F.col("income").isNotNull()).groupBy(
         "zip_code", "income", decode_labels("vict_descent").alias("victim_descent")).agg(F.count("*").alias("n"))
-    bands = _extremes(per_zip.select("zip_code", "income").distinct(), n).select("income_band", "zip_code")
     return (
-        per_zip.join(F.broadcast(bands), "zip_code")
-        .groupBy("income_band", "victim_descent").agg(F.sum("n").alias("total_victims"))
+        _banded(per_zip, n).groupBy("income_band", "victim_descent").agg(F.sum("n").alias("total_victims"))
         .orderBy("income_band", F.desc("total_victims"), "victim_descent")
     )
 
@@ -178,9 +193,7 @@ def descent_by_income_band_per_year(spark: SparkSession, tables_dir: str, n: int
     matched = with_zip_income(rows, spark, tables_dir).where(F.col("income").isNotNull())
     per_zip = matched.groupBy("year", "zip_code", "income", decode_labels("vict_descent").alias("victim_descent")) \
         .agg(F.count("*").alias("n"))
-    bands = _extremes(per_zip.select("year", "zip_code", "income").distinct(), n, by=("year",)).select(
-        "year", "income_band", "zip_code")
-    return per_zip.join(bands, ["year", "zip_code"]).groupBy("year", "income_band", "victim_descent").agg(
+    return _banded(per_zip, n, by=("year",)).groupBy("year", "income_band", "victim_descent").agg(
         F.sum("n").alias("total_victims"))
 
 
