@@ -25,11 +25,13 @@ from blotter.operators.joins import join_lookup
 from blotter.plans import duckdb_sql as q
 from blotter.sources.tables import read_reports, read_stations
 
-# Nearest-station search: grid cell size in degrees, and an upper bound in km
-# on the length of one degree of latitude or longitude anywhere on WGS-84.
+# Nearest-station search: grid cell size in degrees, an upper bound in km on
+# the length of one degree of latitude or longitude anywhere on WGS-84, and
+# the most stations the search accepts (they travel in the plan as a literal
+# list, paired only with the distinct grid cells).
 CELL_DEGREES = 0.05
 KM_PER_DEGREE_BOUND = 111.71
-MAX_STATIONS = 100_000
+MAX_STATIONS = 5_000
 QUANTILE_ACCURACY = 10_000
 
 
