@@ -14,9 +14,13 @@ def plan(df) -> str:
     stations.division_distance_summary, stations.nearest_station_per_incident, offences.mocode_pair_counts,
     locations.location_hotspots,
 ], ids=lambda f: f.__name__)
-def test_no_python_evaluation(spark, tables_dir, job):
+def test_no_row_at_a_time_python(spark, tables_dir, job):
     text = plan(job(spark, tables_dir))
-    assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+    assert "BatchEvalPython" not in text
+    if job.__module__.endswith("stations"):
+        assert "ArrowEvalPython" in text  # the batched geodesic, and nothing else
+    else:
+        assert "ArrowEvalPython" not in text
 
 
 @pytest.mark.parametrize("strategy,expected", [
