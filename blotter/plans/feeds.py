@@ -9,7 +9,7 @@ from blotter.plans.dayparts import ROADWAY_PREMISES, daypart_counts
 from blotter.plans.stations import firearm_rows, summarise_by_division, with_station_distance
 from blotter.schemas import EXPORT_HEADER
 from blotter.session import work_dir
-from blotter.sources.feed import classify_lines, malformed_lines, parse_feed
+from blotter.sources.feed import classify_lines, malformed_lines, parse_feed, read_text_feed
 from blotter.sources.tables import read_feed_lines, read_stations
 
 
@@ -52,3 +52,14 @@ def division_distance_from_lines(spark: SparkSession, tables_dir: str) -> DataFr
     stations = read_stations(spark, tables_dir).select("prec", "division", "x", "y")
     distances = with_station_distance(firearm_rows(rows), stations)
     return summarise_by_division(distances).orderBy(F.desc("incidents_total"), "division")
+
+
+def incidents_by_daypart_from_text(spark: SparkSession, paths: str | list[str],
+                                   premises: int = ROADWAY_PREMISES) -> DataFrame:
+    """Day-part counts of premises-101 incidents read straight from raw CSV text files.
+
+    Each file's first line is its header; repeated headers, blank and
+    malformed lines drop as for the feed-line table.
+    """
+    rows = parse_feed(read_text_feed(spark, paths), keep=[], order="line_pos")
+    return daypart_counts(rows.select("premis_cd", "time_occ"), premises)

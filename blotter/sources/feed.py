@@ -15,7 +15,7 @@ a regular expression, and the fields from ``from_csv``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,13 +40,32 @@ def field_count(line: Column | str) -> Column:
     return F.size(F.split(F.regexp_replace(line, QUOTED_FIELD, ""), ",", -1))
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """``lines`` with a ``kind`` column: header, repeated_header, blank, data or malformed."""
+def read_text_feed(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Raw feed files read as text: one row per line, with file path, position and arrival time.
+
+    Text splits carry no line numbers, so ``line_pos`` is an increasing id
+    set only on lines of each file's first split (it orders those lines,
+    which is all the header rule needs). ``loaded_at`` is the file's
+    modification time. The result feeds ``classify_lines(..., order="line_pos")``.
+    """
+    return spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()).alias("line_pos"),
+        F.col("value").alias("line"),
+        F.col("_metadata.file_modification_time").alias("loaded_at"),
+    )
+
+
+def classify_lines(lines: DataFrame, order: str = "line_no") -> DataFrame:
+    """``lines`` with a ``kind`` column: header, repeated_header, blank, data or malformed.
+
+    A file's header is its line first in ``order``.
+    """
     first = lines.groupBy("file_name").agg(
-        F.min("line_no").alias("_first_no"), F.min_by("line", "line_no").alias("_first_line"))
+        F.min(order).alias("_first_no"), F.min_by("line", order).alias("_first_line"))
     joined = lines.join(first, "file_name")
     kind = (
-        F.when(F.col("line_no") == F.col("_first_no"), "header")
+        F.when(F.col(order) == F.col("_first_no"), "header")
         .when(F.col("line") == F.col("_first_line"), "repeated_header")
         .when(F.col("line").rlike(BLANK_LINE), "blank")
         .when(field_count("line") == FIELD_COUNT, "data")
@@ -65,10 +84,10 @@ def parse_fields(lines: DataFrame, keep: list[str]) -> DataFrame:
     return raw.select(*keep, *typed)
 
 
-def parse_feed(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def parse_feed(lines: DataFrame, keep: list[str] | None = None, order: str = "line_no") -> DataFrame:
     """Typed report rows of the data lines of ``lines``, with ``keep`` columns first."""
     keep = keep if keep is not None else ["file_name", "line_no"]
-    data = classify_lines(lines).where(F.col("kind") == "data")
+    data = classify_lines(lines, order).where(F.col("kind") == "data")
     return parse_fields(data, keep)
 
 
