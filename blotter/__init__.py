@@ -7,7 +7,7 @@ busiest months, day-part mixes, descent breakdowns in rich and poor ZIP codes,
 firearm incidents and their distance to the responsible station, and more.
 
 Every job is a lazy DataFrame plan; nothing is collected to the driver except
-scalar size checks of dimension tables.
+scalars (row counts, bounds) and small lookup lists whose size is checked first.
 """
 
 __version__ = "0.1.0"

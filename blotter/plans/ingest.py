@@ -20,10 +20,6 @@ from blotter.sources.csv_exports import read_csv_export
 from blotter.sources.feed import parse_feed
 from blotter.sources.tables import read_feed_lines, read_reports, table_path
 
-# Files per (year, month) partition when writing the partitioned layout: rows
-# of one month are spread over this many tasks by a hash of the report number,
-# so a month holding a third of all rows still writes in parallel.
-FILES_PER_PARTITION = 8
 
 
 def ingest_csv_exports(spark: SparkSession, exports: dict[str, str], output: str,
@@ -42,20 +38,26 @@ def ingest_csv_exports(spark: SparkSession, exports: dict[str, str], output: str
 
 
 def write_incidents_by_month(spark: SparkSession, tables_dir: str, output: str | None = None,
-                             files_per_partition: int = FILES_PER_PARTITION) -> DataFrame:
+                             partitions: int | None = None) -> DataFrame:
     """Write all reports as Parquet partitioned by occurrence year and month, then read it back.
 
     Undated rows land in the NULL partition. Only the partitions being
     written are replaced (dynamic partition overwrite), so re-running for one
-    period leaves the others untouched.
+    period leaves the others untouched. Rows are range-partitioned on (year,
+    month, report number) before the write: each task holds a contiguous
+    slice of one or two months and writes a file or two, and a month with a
+    third of all rows is cut into as many slices as its size needs.
+    ``partitions`` sets the number of slices (default: the session's shuffle
+    partitions).
     """
     path = output or work_dir(spark, "incidents-by-month")
     rows = read_reports(spark, tables_dir)
     d = report_date("date_occ")
     dated = rows.withColumns({"occ_year": F.year(d), "occ_month": F.month(d)})
-    spread = F.pmod(F.xxhash64("dr_no"), F.lit(files_per_partition))
+    keys = ["occ_year", "occ_month", "dr_no"]
+    ranged = dated.repartitionByRange(partitions, *keys) if partitions else dated.repartitionByRange(*keys)
     (
-        dated.repartition("occ_year", "occ_month", spread)
+        ranged
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("occ_year", "occ_month").parquet(path)
     )
