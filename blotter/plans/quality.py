@@ -10,28 +10,33 @@ from blotter.functions.dates import report_timestamp
 from blotter.plans import duckdb_sql as q
 from blotter.schemas import NEWER_SOURCE, OLDER_SOURCE, REPORT_COLUMNS, SOURCES
 from blotter.session import work_dir
-from blotter.sources.tables import read_reports, read_table
+from blotter.sources.tables import read_reports
+
+
+def _value_text(name: str, dtype: str) -> F.Column:
+    """A column's value as text for distinct counting; doubles add 0.0 so -0.0 equals 0.0."""
+    c = F.col(name)
+    return (c + F.lit(0.0) if dtype == "double" else c).cast("string")
 
 
 def profile_incident_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per export and column: rows, NULLs and distinct non-NULL values.
 
-    One aggregation per export computes all 28 columns' counts in a single
-    scan; the one-row results are unpivoted to one row per column.
+    Both exports are unpivoted in one pass into narrow (source, column,
+    value text) rows; the first aggregation collapses repeated values
+    map-side, the second counts rows, NULLs and distinct values per column.
     """
-    parts = []
-    for source, table in SOURCES.items():
-        df = read_table(spark, tables_dir, table)
-        aggs = [F.count("*").alias("_rows")]
-        for c in REPORT_COLUMNS:
-            aggs += [F.count(c).alias(f"_n_{c}"), F.count_distinct(c).alias(f"_d_{c}")]
-        totals = df.agg(*aggs)
-        parts.append(totals.select(F.explode(F.array(*[
-            F.struct(F.lit(source).alias("source"), F.lit(c).alias("column_name"), F.col("_rows").alias("row_count"),
-                     (F.col("_rows") - F.col(f"_n_{c}")).alias("null_count"), F.col(f"_d_{c}").alias("distinct_count"))
-            for c in REPORT_COLUMNS
-        ])).alias("p")).select("p.*"))
-    return parts[0].unionByName(parts[1])
+    rows = read_reports(spark, tables_dir, REPORT_COLUMNS, with_source=True)
+    types = dict(rows.dtypes)
+    stacked = rows.select("source", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), _value_text(c, types[c]).alias("v")) for c in REPORT_COLUMNS
+    ])).alias("p")).select("source", "p.*")
+    per_value = stacked.groupBy("source", "column_name", "v").agg(F.count("*").alias("n"))
+    return per_value.groupBy("source", "column_name").agg(
+        F.sum("n").alias("row_count"),
+        F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
+        F.count("v").alias("distinct_count"),
+    )
 
 
 PROFILE_INCIDENT_COLUMNS_SQL = " UNION ALL ".join(
