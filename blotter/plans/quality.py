@@ -96,12 +96,11 @@ FROM d
 def dedupe_repeated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per distinct row of each export; rows of different exports never merge.
 
-    ``distinct`` is an aggregation on all columns with a map-side partial
-    step, so a row repeated many times collapses in each task before the shuffle.
+    ``distinct`` over both exports with the source in the key is one
+    aggregation with a map-side partial step, so a row repeated many times
+    collapses in each task before the single shuffle.
     """
-    parts = [read_reports(spark, tables_dir, REPORT_COLUMNS, with_source=True, sources=[s]).distinct()
-             for s in SOURCES]
-    return parts[0].unionByName(parts[1])
+    return read_reports(spark, tables_dir, REPORT_COLUMNS, with_source=True).distinct()
 
 
 DEDUPE_REPEATED_ROWS_SQL = """
