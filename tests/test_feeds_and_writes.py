@@ -170,3 +170,22 @@ def test_csv_line_with_quoted_commas(spark):
     assert [r[0] for r in df.select(field_count("line")).collect()] == [3, 2, 3]
     parsed = df.limit(1).select(F.from_csv("line", "a string, b string, c string", {"escape": '"'}).alias("f"))
     assert parsed.collect()[0].f.b == 'a, "b"'
+
+
+def test_quarantine_holds_the_malformed_lines(spark, tables_dir, feed_truth, scratch):
+    path = os.path.join(scratch, "quarantine")
+    feeds.parse_feed_lines(spark, tables_dir, quarantine=path)
+    kept = spark.read.parquet(path)
+    assert kept.columns == ["file_name", "line_no", "line"]
+    assert kept.count() == sum(c["malformed"] for _, _, c in feed_truth[1].values())
+
+
+def test_command_line_runner_writes_the_result(spark, tables_dir, scratch):
+    from blotter.__main__ import main
+
+    out = os.path.join(scratch, "cli")
+    main(["dayparts.incidents_by_daypart", "--tables", tables_dir, "--output", out])
+    got = {r.day_part: r["count"] for r in spark.read.parquet(out).collect()}
+    from blotter.plans import dayparts
+
+    assert got == {r.day_part: r["count"] for r in dayparts.incidents_by_daypart(spark, tables_dir).collect()}
