@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 
 from blotter.session import ensure_checkpointing
 
-MAX_ROUNDS = 200
-
 
 def _canonical(edges: DataFrame) -> DataFrame:
     return edges.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).where(
@@ -41,12 +39,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _canonical(neighbours.unionByName(selves))
 
 
-def _differ(a: DataFrame, b: DataFrame) -> bool:
-    return not a.exceptAll(b).isEmpty() or not b.exceptAll(a).isEmpty()
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Count and hash sum: two rounds with the same ones have the same edges."""
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component): every node of ``edges``, labelled with the smallest node of its component.
 
     Self-loops and repeated edges are allowed; a node that only links to
@@ -57,13 +55,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         F.col("u").isNotNull() & F.col("v").isNotNull())
     nodes = links.select(F.col("u").alias("node")).unionByName(links.select(F.col("v").alias("node"))).distinct()
     current = _canonical(links).checkpoint()
-    for _ in range(max_rounds):
-        following = _small_star(_large_star(current)).checkpoint()
-        if not _differ(current, following):
-            break
-        current = following
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    before, now = None, _fingerprint(current)
+    while now != before:
+        current = _small_star(_large_star(current)).checkpoint()
+        before, now = now, _fingerprint(current)
     both = current.unionByName(current.select(F.col("v").alias("u"), F.col("u").alias("v")))
     labels = both.groupBy(F.col("u").alias("node")).agg(F.least(F.col("node"), F.min("v")).alias("component"))
     return nodes.join(labels, "node", "left").select(
