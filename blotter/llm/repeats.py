@@ -81,12 +81,13 @@ class Windows:
     """What counts as a repeat: ``width`` units in a row.
 
     ``units`` gives the 64-bit names of a text's units, and ``anchors`` the
-    name of the anchor of each window, which the window alone must tell.
+    name of each window's anchor and, where needed, its place in the text. The
+    window alone must tell both its anchor and where that lies in it.
     """
 
     width: int
     units: Callable[[bytes], np.ndarray]
-    anchors: Callable[[np.ndarray], np.ndarray]
+    anchors: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray | None]]
 
 
 def stage_texts(docs: DataFrame, job: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -109,7 +110,7 @@ def unpack(packed: pa.Array) -> Iterator[bytes]:
 
 
 def _regions(texts: DataFrame, windows: Windows) -> DataFrame:
-    """(anchor, block, doc, row, at, n): each region, its ``n`` windows starting from ``at``."""
+    """(anchor, block, doc, row, at, n, shift): each region, its ``n`` windows from ``at``, the anchor ``shift`` behind."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
@@ -117,22 +118,24 @@ def _regions(texts: DataFrame, windows: Windows) -> DataFrame:
                 units = windows.units(text)
                 if len(units) < windows.width:
                     continue
-                anchors = windows.anchors(units)
-                first = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
+                anchors, places = windows.anchors(units)
+                new = anchors[1:] != anchors[:-1] if places is None else places[1:] != places[:-1]
+                first = np.flatnonzero(np.append(True, new))
                 last = np.append(first[1:], len(anchors)) - 1
                 names = anchors[first]
                 blocks = Names(units).of(first, last + windows.width)
                 found.append((names.view(np.int64), blocks.view(np.int64), np.full(len(first), doc), np.full(len(first), row),
-                              first.astype(np.int32), (last - first + 1).astype(np.int32)))
+                              first.astype(np.int32), (last - first + 1).astype(np.int32),
+                              np.zeros(len(first), np.int32) if places is None else (places[first] - first).astype(np.int32)))
             if found:
-                yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*found)], ["anchor", "block", "doc", "row", "at", "n"])
+                yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*found)], ["anchor", "block", "doc", "row", "at", "n", "shift"])
 
     ordered = texts.select("row", F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc"), "packed")
-    return ordered.mapInArrow(cut, "anchor long, block long, doc long, row long, at int, n int")
+    return ordered.mapInArrow(cut, "anchor long, block long, doc long, row long, at int, n int, shift int")
 
 
 def settle_regions(texts: DataFrame, windows: Windows, within: bool, job: str) -> DataFrame:
-    """(anchor, doc, row, at, n, copied): regions that repeat an earlier one, and those whose windows must be compared.
+    """(anchor, doc, row, at, n, shift, copied): regions that repeat an earlier one, and those whose windows must be compared.
 
     ``within`` tells whether a text may repeat itself; otherwise only texts
     with smaller ids are earlier. Regions are sorted by anchor, block and
@@ -141,7 +144,7 @@ def settle_regions(texts: DataFrame, windows: Windows, within: bool, job: str) -
     the others there. It has to be compared if its anchor has other blocks, or
     may have them in the next range. Regions that repeat nothing are left out.
     """
-    def settled(anchor, block, doc, row, at, n, edge) -> pa.RecordBatch:
+    def settled(anchor, block, doc, row, at, n, shift, edge) -> pa.RecordBatch:
         head = np.append(True, (anchor[1:] != anchor[:-1]) | (block[1:] != block[:-1]))
         first = np.maximum.accumulate(np.where(head, np.arange(len(head)), 0))
         copied = ~head if within else doc > doc[first]
@@ -151,7 +154,8 @@ def settle_regions(texts: DataFrame, windows: Windows, within: bool, job: str) -
         if edge:
             several |= (anchor == anchor[-1]) if edge == "last" else (anchor == anchor[0])
         keep = copied | several
-        return pa.record_batch([pa.array(c[keep]) for c in (anchor, doc, row, at, n, copied)], ["anchor", "doc", "row", "at", "n", "copied"])
+        return pa.record_batch([pa.array(c[keep]) for c in (anchor, doc, row, at, n, shift, copied)],
+                               ["anchor", "doc", "row", "at", "n", "shift", "copied"])
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[list[np.ndarray]] = []  # regions of the last anchor so far
@@ -173,16 +177,17 @@ def settle_regions(texts: DataFrame, windows: Windows, within: bool, job: str) -
     order = ["anchor", "block", "doc", "row", "at"]
     sorted_regions = _regions(texts, windows).repartitionByRange(*order).sortWithinPartitions(*order)
     bound_batches(texts.sparkSession, REGION_ROWS)
-    settled_rows = stage(sorted_regions.mapInArrow(neighbours, "anchor long, doc long, row long, at int, n int, copied boolean"), job)
+    settled_rows = stage(sorted_regions.mapInArrow(neighbours, "anchor long, doc long, row long, at int, n int, shift int, copied boolean"), job)
     bound_batches(texts.sparkSession)
     return settled_rows
 
 
 def open_regions(texts: DataFrame, regions: DataFrame) -> DataFrame:
-    """(row, doc, packed, anchors, starts, counts): each text with the regions to compare in it."""
-    of_text = regions.where("not copied").groupBy("row", "doc").agg(F.collect_list(F.struct("anchor", "at", "n")).alias("r"))
+    """(row, doc, packed, anchors, starts, counts, shifts): each text with the regions to compare in it."""
+    of_text = regions.where("not copied").groupBy("row", "doc").agg(F.collect_list(F.struct("anchor", "at", "n", "shift")).alias("r"))
     return of_text.join(texts.select("row", "packed"), "row").select(
-        "row", "doc", "packed", F.col("r.anchor").alias("anchors"), F.col("r.at").alias("starts"), F.col("r.n").alias("counts"))
+        "row", "doc", "packed", F.col("r.anchor").alias("anchors"), F.col("r.at").alias("starts"), F.col("r.n").alias("counts"),
+        F.col("r.shift").alias("shifts"))
 
 
 def copied_windows(texts: DataFrame, regions: DataFrame, windows: Windows, within: bool, job: str) -> DataFrame:

@@ -45,12 +45,12 @@ def compress(names: np.ndarray, starts: np.ndarray, level: int) -> tuple[np.ndar
     return paired[stays], starts[stays]
 
 
-def passage_anchors(words: int) -> Callable[[np.ndarray], np.ndarray]:
+def passage_anchors(words: int) -> Callable[[np.ndarray], tuple[np.ndarray, None]]:
     """For each window of ``words`` words, the lowest name of any symbols in a row that it surely determines."""
     lost = 2 ** ROUNDS - 1  # words at either end whose symbols may depend on what is outside
     group = max(1, min(SYMBOLS, (words - 2 * lost) // 2 ** ROUNDS - 1))
 
-    def anchors(names: np.ndarray) -> np.ndarray:
+    def anchors(names: np.ndarray) -> tuple[np.ndarray, None]:
         starts, n = np.arange(len(names)), len(names)
         for level in range(ROUNDS):
             names, starts = compress(names, starts, level)
@@ -58,7 +58,7 @@ def passage_anchors(words: int) -> Callable[[np.ndarray], np.ndarray]:
         grouped = Names(names).of(first, first + group)
         ends = np.append(starts, n)[group:]
         window = np.arange(n - words + 1)
-        return lowest(grouped, np.searchsorted(starts, window + lost), np.searchsorted(ends, window + words - lost, side="right") - 1)
+        return lowest(grouped, np.searchsorted(starts, window + lost), np.searchsorted(ends, window + words - lost, side="right") - 1), None
 
     return anchors
 
