@@ -24,12 +24,14 @@ from blotter.llm.repeats import (Names, Windows, copied_windows, covered, mixed,
                                  stage_texts, unpack, with_spans)
 
 WIDTH = 100
-#: Bytes of an anchor.
-GRAM = 16
+#: Bytes of an anchor. Shorter ones are in more texts that share nothing else.
+GRAM = 24
 #: Bits that hold a place, so that the last of several equal anchors in a window counts.
 PLACE_BITS = 28
-#: Pieces sorted together. Anchors with more of them have their strings compared by name, over many tasks.
+#: Pieces sorted together, if no anchor has more.
 PIECES = 20_000
+#: Pieces of one anchor that a task can sort. Where an anchor has more, their strings are compared by name, over many tasks.
+CROWDED = 100_000
 BYTE_NAMES = mixed(np.arange(1, 257, dtype=np.uint64))
 
 
@@ -158,7 +160,7 @@ def drop_repeated_bytes(docs: DataFrame, width: int = WIDTH, id_col: str = "doc_
     texts = stage_texts(docs, "repeats-texts", id_col, text_col)
     regions = settle_regions(texts, windows, True, "repeats-regions")
     unsettled = regions.where("not copied")
-    crowded = unsettled.groupBy("anchor").count().where(F.col("count") > PIECES).select("anchor")
+    crowded = unsettled.groupBy("anchor").count().where(F.col("count") > CROWDED).select("anchor")
     copied = regions.where("copied").select("row", "at", "n")
     if crowded.isEmpty():
         copied = copied.unionByName(_sorted_copies(texts, unsettled, width))
