@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.codes import has_position, is_firearm
 from blotter.plans.dayparts import ROADWAY_PREMISES, daypart_counts
-from blotter.plans.stations import firearm_rows, summarise_by_division, with_station_distance
+from blotter.plans.stations import summarise_by_division, with_station_distance
 from blotter.schemas import EXPORT_HEADER
 from blotter.session import work_dir
 from blotter.sources.feed import classify_lines, malformed_lines, parse_feed, read_text_feed
@@ -47,10 +48,15 @@ def incidents_by_daypart_from_lines(spark: SparkSession, tables_dir: str,
 
 
 def division_distance_from_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The per-division firearm count and mean station distance, from the raw feed lines."""
-    rows = parse_feed(read_feed_lines(spark, tables_dir), keep=[]).select("weapon_used_cd", "area", "lat", "lon")
+    """The per-division firearm count and mean station distance, from the raw feed lines.
+
+    A weapon is a firearm by its code as written, so ``0102`` isn't one. Rows
+    without a position count, but have no distance.
+    """
+    rows = parse_feed(read_feed_lines(spark, tables_dir), keep=[], as_text=["weapon_used_cd"]).select("weapon_used_cd", "area", "lat", "lon")
+    firearms = rows.where(is_firearm("weapon_used_cd") & F.coalesce(has_position(), F.lit(True)))
     stations = read_stations(spark, tables_dir).select("prec", "division", "x", "y")
-    distances = with_station_distance(firearm_rows(rows), stations)
+    distances = with_station_distance(firearms, stations)
     return summarise_by_division(distances).orderBy(F.desc("incidents_total"), "division")
 
 

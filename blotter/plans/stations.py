@@ -168,8 +168,8 @@ def report_lines(summary: DataFrame) -> DataFrame:
 
 
 def write_report_lines(summary: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write the report lines of a division summary as a text output."""
-    report_lines(summary).write.mode(mode).text(path)
+    """Write the report lines of a division summary as one text file, which keeps their order."""
+    report_lines(summary).coalesce(1).write.mode(mode).text(path)
 
 
 def division_report_text(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:

@@ -9,35 +9,33 @@ column order; an empty field is NULL, integers may carry leading zeros, and a
 number that does not read is NULL while text stays as written.
 
 Everything runs as DataFrame expressions: the header of each file comes from
-a per-file aggregation (one row per file, joined back), the field count from
-a regular expression, and the fields from ``from_csv``.
+a per-file aggregation (one row per file, joined back), and the fields and
+their count from ``from_csv``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.schemas import REPORT_FIELDS, ddl
 
-FIELD_COUNT = len(REPORT_FIELDS)
-
-# A quoted field, with doubled quotes inside; an unclosed quote runs to the end of the line.
-QUOTED_FIELD = r'"(?:[^"]|"")*("|$)'
 BLANK_LINE = r"^\s*$"
 
 CSV_LINE_OPTIONS = {"quote": '"', "escape": '"', "nullValue": "", "mode": "PERMISSIVE"}
 
 _RAW_DDL = ddl([(name, T.StringType()) for name, _ in REPORT_FIELDS])
 
-LINE_KINDS = ("header", "repeated_header", "blank", "data", "malformed")
+BAD_LINE = "_bad_line"
 
 
-def field_count(line: Column | str) -> Column:
-    """Number of CSV fields in a line (commas outside quotes, plus one)."""
-    line = F.col(line) if isinstance(line, str) else line
-    return F.size(F.split(F.regexp_replace(line, QUOTED_FIELD, ""), ",", -1))
+def has_all_fields(line: Column | str) -> Column:
+    """Whether a line gives exactly the export's number of CSV fields, as the CSV parser itself counts them."""
+    parsed = F.from_csv(line, f"{_RAW_DDL}, {BAD_LINE} string", CSV_LINE_OPTIONS | {"columnNameOfCorruptRecord": BAD_LINE})
+    return parsed[BAD_LINE].isNull()
 
 
 def read_text_feed(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -68,27 +66,27 @@ def classify_lines(lines: DataFrame, order: str = "line_no") -> DataFrame:
         F.when(F.col(order) == F.col("_first_no"), "header")
         .when(F.col("line") == F.col("_first_line"), "repeated_header")
         .when(F.col("line").rlike(BLANK_LINE), "blank")
-        .when(field_count("line") == FIELD_COUNT, "data")
+        .when(has_all_fields("line"), "data")
         .otherwise("malformed")
     )
     return joined.withColumn("kind", kind).drop("_first_no")
 
 
-def parse_fields(lines: DataFrame, keep: list[str]) -> DataFrame:
-    """Data lines split into the 28 typed report columns, after the ``keep`` columns."""
+def parse_fields(lines: DataFrame, keep: list[str], as_text: Sequence[str] = ()) -> DataFrame:
+    """Data lines split into the 28 typed report columns, after the ``keep`` columns. Those in ``as_text`` stay as written."""
     raw = lines.select(*keep, F.from_csv("line", _RAW_DDL, CSV_LINE_OPTIONS).alias("_f"))
     typed = [
-        (F.col(f"_f.{name}") if isinstance(t, T.StringType) else F.col(f"_f.{name}").try_cast(t)).alias(name)
+        (F.col(f"_f.{name}") if isinstance(t, T.StringType) or name in as_text else F.col(f"_f.{name}").try_cast(t)).alias(name)
         for name, t in REPORT_FIELDS
     ]
     return raw.select(*keep, *typed)
 
 
-def parse_feed(lines: DataFrame, keep: list[str] | None = None, order: str = "line_no") -> DataFrame:
+def parse_feed(lines: DataFrame, keep: list[str] | None = None, order: str = "line_no", as_text: Sequence[str] = ()) -> DataFrame:
     """Typed report rows of the data lines of ``lines``, with ``keep`` columns first."""
     keep = keep if keep is not None else ["file_name", "line_no"]
     data = classify_lines(lines, order).where(F.col("kind") == "data")
-    return parse_fields(data, keep)
+    return parse_fields(data, keep, as_text)
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:

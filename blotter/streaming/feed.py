@@ -22,7 +22,7 @@ from blotter.functions.codes import day_part
 from blotter.functions.dates import report_timestamp
 from blotter.plans.dayparts import ROADWAY_PREMISES
 from blotter.schemas import FEED_SCHEMA
-from blotter.sources.feed import FIELD_COUNT, field_count, parse_feed, parse_fields
+from blotter.sources.feed import has_all_fields, parse_feed, parse_fields
 
 FILES_PER_TRIGGER = 1
 LATENESS = "30 days"
@@ -92,7 +92,7 @@ def run_late_window_counts(spark: SparkSession, incoming: str, output: str, chec
     blank lines drop out.
     """
     lines = feed_stream(spark, incoming)
-    rows = parse_fields(lines.where(field_count("line") == FIELD_COUNT), keep=[]).where(
+    rows = parse_fields(lines.where(has_all_fields("line")), keep=[]).where(
         F.col("dr_no").isNotNull())
     dated = rows.select(report_timestamp("date_occ").alias("occ_ts")).where(F.col("occ_ts").isNotNull())
     daily = dated.withWatermark("occ_ts", lateness).groupBy(F.window("occ_ts", "1 day")).agg(

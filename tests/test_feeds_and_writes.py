@@ -163,11 +163,13 @@ def test_merge_is_idempotent(spark, tables_dir, scratch):
 
 
 def test_csv_line_with_quoted_commas(spark):
-    from blotter.sources.feed import field_count
+    from blotter.schemas import REPORT_FIELDS
+    from blotter.sources.feed import has_all_fields
 
-    # Made-up line for the test: a quoted field holding a comma and doubled quotes.
+    # Made-up lines for the test: a quoted field holding a comma and doubled quotes, one cut off, and empty fields.
     df = spark.createDataFrame([('1,"a, ""b""",3',), ('1,"cut off, here',), ("a,,b",)], "line string")
-    assert [r[0] for r in df.select(field_count("line")).collect()] == [3, 2, 3]
+    rest = "," * (len(REPORT_FIELDS) - 3)
+    assert [r[0] for r in df.select(has_all_fields(F.concat("line", F.lit(rest)))).collect()] == [True, False, True]
     parsed = df.limit(1).select(F.from_csv("line", "a string, b string, c string", {"escape": '"'}).alias("f"))
     assert parsed.collect()[0].f.b == 'a, "b"'
 
