@@ -4,9 +4,9 @@ The inverse formula of Vincenty (1975) is iterated a fixed number of times,
 vectorised with NumPy over Arrow batches (a pandas UDF), so each task
 computes whole batches of distances at once.
 
-Vincenty converges to well below a micrometre for points within a city. Near
-antipodal points it may not converge; the distance is then NULL rather than a
-wrong number. NULL coordinates also give NULL.
+Vincenty converges to well below a micrometre for points within a city. Where it
+has not, as for points nearly opposite on the globe, the direction of the geodesic is
+found by bisection instead. NULL coordinates give NULL.
 """
 
 from __future__ import annotations
@@ -29,34 +29,73 @@ ITERATIONS = 12
 CONVERGENCE = 1e-12
 
 
+def _longitude_excess(sa: np.ndarray, ca: np.ndarray, sigma: np.ndarray, cm: np.ndarray) -> np.ndarray:
+    """How much longer an arc is in longitude on the auxiliary sphere than on the ellipsoid."""
+    f, ss, cs = WGS84_F, np.sin(sigma), np.cos(sigma)
+    c = f / 16 * ca * (4 + f * (4 - 3 * ca))
+    return (1 - c) * f * sa * (sigma + c * ss * (cm + c * cs * (-1 + 2 * cm * cm)))
+
+
+def _arc_km(ca: np.ndarray, sigma: np.ndarray, cm: np.ndarray) -> np.ndarray:
+    """Length of an arc ``sigma`` of the auxiliary sphere on the ellipsoid."""
+    a, b, ss, cs = WGS84_A_KM, WGS84_B_KM, np.sin(sigma), np.cos(sigma)
+    u_sq = ca * ((a * a - b * b) / (b * b))
+    big_a = 1 + u_sq / 16384 * (4096 + u_sq * (-768 + u_sq * (320 - 175 * u_sq)))
+    big_b = u_sq / 1024 * (256 + u_sq * (-128 + u_sq * (74 - 47 * u_sq)))
+    delta = big_b * ss * (cm + big_b / 4 * (
+        cs * (-1 + 2 * cm * cm) - big_b / 6 * cm * (-3 + 4 * ss * ss) * (-3 + 4 * cm * cm)))
+    return b * big_a * (sigma - delta)
+
+
+def opposite_km(u1: np.ndarray, u2: np.ndarray, big_l: np.ndarray) -> np.ndarray:
+    """Geodesic km between reduced latitudes ``u1`` and ``u2``, ``big_l`` apart in longitude (radians).
+
+    The longitude that a geodesic reaches grows with the direction in which it
+    starts, so halving the range of directions finds the right one.
+    """
+    big_l = np.abs((big_l + np.pi) % (2 * np.pi) - np.pi)
+    swap = np.abs(u1) < np.abs(u2)
+    u1, u2 = np.where(swap, u2, u1), np.where(swap, u1, u2)
+    u2 = np.where(u1 > 0, -u2, u2)
+    u1 = np.minimum(-np.abs(u1), -1e-200)  # start in the south, farther from the equator than the end
+    su1, cu1, su2, cu2 = np.sin(u1), np.cos(u1), np.sin(u2), np.cos(u2)
+    low, high = np.zeros_like(u1), np.full_like(u1, np.pi)
+    for _ in range(60):
+        start = (low + high) / 2
+        sa = np.sin(start) * cu1
+        north1 = np.cos(start) * cu1
+        north2 = np.sqrt(np.maximum(north1 * north1 + (cu2 * cu2 - cu1 * cu1), 0))
+        sigma1, sigma2 = np.arctan2(su1, north1), np.arctan2(su2, north2)
+        omega = np.arctan2(sa * su2, north2) - np.arctan2(sa * su1, north1)
+        ca, sigma, cm = 1 - sa * sa, sigma2 - sigma1, np.cos(sigma1 + sigma2)
+        beyond = omega - _longitude_excess(sa, ca, sigma, cm) > big_l
+        low, high = np.where(beyond, low, start), np.where(beyond, start, high)
+    return _arc_km(ca, sigma, cm)
+
+
 def vincenty_km(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray, lon2: np.ndarray,
                 iterations: int = ITERATIONS) -> np.ndarray:
-    """Vectorised Vincenty inverse on WGS-84 over NumPy arrays in degrees; NaN where undefined."""
-    f, a, b = WGS84_F, WGS84_A_KM, WGS84_B_KM
+    """Vectorised geodesic distance on WGS-84 over NumPy arrays in degrees; NaN where a coordinate is."""
     big_l = np.radians(lon2 - lon1)
-    u1 = np.arctan((1 - f) * np.tan(np.radians(lat1)))
-    u2 = np.arctan((1 - f) * np.tan(np.radians(lat2)))
+    u1 = np.arctan((1 - WGS84_F) * np.tan(np.radians(lat1)))
+    u2 = np.arctan((1 - WGS84_F) * np.tan(np.radians(lat2)))
     su1, cu1, su2, cu2 = np.sin(u1), np.cos(u1), np.sin(u2), np.cos(u2)
     lam = prev = big_l
     with np.errstate(divide="ignore", invalid="ignore"):
         for _ in range(iterations):
             sin_lam, cos_lam = np.sin(lam), np.cos(lam)
             ss = np.sqrt((cu2 * sin_lam) ** 2 + (cu1 * su2 - su1 * cu2 * cos_lam) ** 2)
-            cs = su1 * su2 + cu1 * cu2 * cos_lam
-            sigma = np.arctan2(ss, cs)
+            sigma = np.arctan2(ss, su1 * su2 + cu1 * cu2 * cos_lam)
             # Coincident points have sin(sigma) = 0; a line along the equator has cos^2(alpha) = 0.
             sa = np.where(ss == 0, 0.0, cu1 * cu2 * sin_lam / ss)
             ca = 1 - sa * sa
-            cm = np.where(ca == 0, 0.0, cs - 2 * su1 * su2 / ca)
-            c = f / 16 * ca * (4 + f * (4 - 3 * ca))
-            prev, lam = lam, big_l + (1 - c) * f * sa * (sigma + c * ss * (cm + c * cs * (-1 + 2 * cm * cm)))
-        u_sq = ca * ((a * a - b * b) / (b * b))
-        big_a = 1 + u_sq / 16384 * (4096 + u_sq * (-768 + u_sq * (320 - 175 * u_sq)))
-        big_b = u_sq / 1024 * (256 + u_sq * (-128 + u_sq * (74 - 47 * u_sq)))
-        delta = big_b * ss * (cm + big_b / 4 * (
-            cs * (-1 + 2 * cm * cm) - big_b / 6 * cm * (-3 + 4 * ss * ss) * (-3 + 4 * cm * cm)))
-        km = np.where(ss == 0, 0.0, b * big_a * (sigma - delta))
-    return np.where(np.abs(lam - prev) <= CONVERGENCE, km, np.nan)
+            cm = np.where(ca == 0, 0.0, np.cos(sigma) - 2 * su1 * su2 / ca)
+            prev, lam = lam, big_l + _longitude_excess(sa, ca, sigma, cm)
+        km = np.where(ss == 0, 0.0, _arc_km(ca, sigma, cm))
+        settled = (np.abs(lam - prev) <= CONVERGENCE) & (np.abs(lam) <= np.pi)
+        rest = np.flatnonzero(~settled & np.isfinite(u1 + u2 + big_l))
+        km[rest] = opposite_km(u1[rest], u2[rest], big_l[rest])
+    return km
 
 
 @F.pandas_udf(T.DoubleType())

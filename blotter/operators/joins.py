@@ -2,12 +2,11 @@
 
 Strategies:
 
-- ``auto``: no hint. Catalyst broadcasts a side whose size estimate is under
-  ``spark.sql.autoBroadcastJoinThreshold`` and adaptive execution can still
-  switch a sort-merge join to a broadcast join once the real size is known.
-- ``broadcast``: broadcast the lookup side after counting its rows; past
-  ``max_broadcast_rows`` the join falls back to a sort-merge join, so a lookup
-  table that grows never overloads executors' memory.
+- ``auto``: no hint, the default. Spark broadcasts a side whose size in bytes is
+  under ``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution can
+  still switch a sort-merge join to a broadcast join once the real size is known.
+- ``broadcast``: always broadcast the lookup side, for a caller who knows its
+  size. No job uses it unless asked.
 - ``merge`` / ``shuffle_hash``: both sides shuffled on the key (sort-merge or
   shuffled hash). Adaptive skew handling splits a hot key's partition.
 
@@ -18,29 +17,13 @@ with two lookup rows yields two output rows and a key with none yields none.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 STRATEGIES = ("auto", "broadcast", "merge", "shuffle_hash")
 
-# Lookup tables up to this many rows may be broadcast.
-MAX_BROADCAST_ROWS = 2_000_000
 
-
-def join_lookup(
-    fact: DataFrame,
-    lookup: DataFrame,
-    on: str | list[str] | Column,
-    how: str = "inner",
-    strategy: str = "auto",
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-) -> DataFrame:
+def join_lookup(fact: DataFrame, lookup: DataFrame, on: str | list[str] | Column, how: str = "inner",
+                strategy: str = "auto") -> DataFrame:
     """Join ``fact`` to ``lookup`` with the given strategy (see module docstring)."""
     if strategy not in STRATEGIES:
         raise ValueError(f"unknown join strategy {strategy!r}; expected one of {STRATEGIES}")
-    if strategy == "auto":
-        return fact.join(lookup, on, how)
-    if strategy == "broadcast":
-        if lookup.count() <= max_broadcast_rows:
-            return fact.join(F.broadcast(lookup), on, how)
-        return fact.join(lookup.hint("merge"), on, how)
-    return fact.join(lookup.hint(strategy), on, how)
+    return fact.join(lookup if strategy == "auto" else lookup.hint(strategy), on, how)

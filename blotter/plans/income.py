@@ -7,10 +7,8 @@ listed twice never doubles a report. A ZIP gets one income: the largest whole
 amount over its income rows. ZIP text matches an income row only when it
 equals the row's decimal ZIP code, so ZIP+4 text never matches.
 
-Join strategy: the ZIP-income table is small and fixed, so it is broadcast
-after a row-count check. The per-position ZIP table grows with the data, so
-its join is left to Catalyst and adaptive execution: a broadcast while it is
-small, otherwise a sort-merge join whose skewed partitions (addresses with many
+How to join is left to Spark: it broadcasts a table while that is small, and
+otherwise plans a sort-merge join whose skewed partitions (addresses with many
 reports) are split at run time.
 """
 
@@ -22,6 +20,7 @@ from pyspark.sql import functions as F
 from blotter.functions.codes import decode_labels, has_position, whole_amount
 from blotter.functions.dates import report_date
 from blotter.operators.joins import join_lookup
+from blotter.operators.nearest import nearest_sites
 from blotter.plans import duckdb_sql as q
 from blotter.schemas import OLDER_SOURCE
 from blotter.sources.tables import read_geocodes, read_reports, read_zip_incomes
@@ -29,6 +28,9 @@ from blotter.sources.tables import read_geocodes, read_reports, read_zip_incomes
 EXTREME_ZIPS = 3
 EXTREMES_YEAR = 2015
 DECILES = 10
+#: Geocoded positions lie close together, and those within a millimetre count as equally near.
+GEOCODE_CELL_KM = 0.25
+GEOCODE_TIE_KM = 1e-6
 
 
 def position_zips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,7 +54,7 @@ def with_zip_income(rows: DataFrame, spark: SparkSession, tables_dir: str, how:
     keeps every row, with NULL zipcode/income where nothing matches.
     """
     zips = join_lookup(rows, position_zips(spark, tables_dir), ["lat", "lon"], how, strategy)
-    return join_lookup(zips, zip_income(spark, tables_dir), "zipcode", how, "broadcast")
+    return join_lookup(zips, zip_income(spark, tables_dir), "zipcode", how)
 
 
 def clean_zip_incomes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -222,8 +224,7 @@ def zip_incident_income_table(spark: SparkSession, tables_dir: str) -> DataFrame
     per_position = rows.groupBy("lat", "lon").agg(F.count("*").alias("n"))
     zips = per_position.join(position_zips(spark, tables_dir), ["lat", "lon"]).where(F.col("zipcode").isNotNull())
     per_zip = zips.groupBy("zipcode").agg(F.sum("n").alias("incidents"))
-    return join_lookup(per_zip, zip_income(spark, tables_dir).select("zipcode", "income"), "zipcode", "left",
-                       "broadcast")
+    return join_lookup(per_zip, zip_income(spark, tables_dir).select("zipcode", "income"), "zipcode", "left")
 
 
 ZIP_INCIDENT_INCOME_TABLE_SQL = f"""
@@ -298,11 +299,10 @@ def unmatched_keys_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     keyed = rows.groupBy(F.col("area").try_cast("int").alias("_area"), "lat", "lon").agg(F.count("*").alias("n"))
     precincts = read_stations(spark, tables_dir).select(F.col("prec").alias("_area")).distinct().withColumn(
         "_station", F.lit(True))
-    keyed = join_lookup(keyed, precincts, "_area", "left", "broadcast")
+    keyed = join_lookup(keyed, precincts, "_area", "left")
     geo = position_zips(spark, tables_dir).withColumn("_geocoded", F.lit(True))
     keyed = join_lookup(keyed, geo, ["lat", "lon"], "left")
-    keyed = join_lookup(keyed, zip_income(spark, tables_dir).select("zipcode", "income"), "zipcode", "left",
-                        "broadcast")
+    keyed = join_lookup(keyed, zip_income(spark, tables_dir).select("zipcode", "income"), "zipcode", "left")
     no_position = ~has_position()
     geocoded = F.coalesce("_geocoded", F.lit(False))
     checks = {
@@ -328,3 +328,18 @@ UNION ALL SELECT 'no_position', CAST(count_if(lat = 0 AND lon = 0) AS BIGINT) FR
 UNION ALL SELECT 'not_geocoded', CAST(count_if(NOT (lat = 0 AND lon = 0) AND NOT geocoded) AS BIGINT) FROM i
 UNION ALL SELECT 'zip_without_income', CAST(count_if(geocoded AND income IS NULL) AS BIGINT) FROM i
 """
+
+
+def fill_geocode_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reported position without a ZIP code, with that of the nearest position that has one.
+
+    Positions with a zero coordinate are unknown and left out. Of equally near
+    positions, the smallest latitude, then longitude, gives the ZIP.
+    """
+    known = position_zips(spark, tables_dir).where("zipcode is not null")
+    reported = read_reports(spark, tables_dir, ["lat", "lon"]).where("lat <> 0 and lon <> 0").groupBy("lat", "lon").agg(
+        F.count("*").alias("incidents"))
+    gaps = reported.join(known, ["lat", "lon"], "left_anti")
+    sites = known.select(F.col("lat").alias("site_lat"), F.col("lon").alias("site_lon"), F.struct("lat", "lon", "zipcode").alias("site"))
+    nearest = nearest_sites(gaps, sites, GEOCODE_TIE_KM, GEOCODE_CELL_KM)
+    return gaps.join(nearest, ["lat", "lon"], "left").select("lat", "lon", "incidents", "site.zipcode", "distance_km")

@@ -8,18 +8,19 @@ that is retried or re-run leaves the same table behind.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.functions.dates import report_date
 from blotter.operators.merge import latest_per_key, upsert
-from blotter.schemas import NEWER_SOURCE, OLDER_SOURCE, REPORT_COLUMNS, REPORT_SCHEMA, SOURCES
+from blotter.schemas import LOOKUP_SCHEMAS, NEWER_SOURCE, OLDER_SOURCE, REPORT_COLUMNS, REPORT_SCHEMA, SOURCES
 from blotter.session import work_dir
 from blotter.sources.csv_exports import read_csv_export
 from blotter.sources.feed import parse_feed
-from blotter.sources.tables import read_feed_lines, read_reports, table_path
-
+from blotter.sources.tables import read_feed_lines, read_reports, read_table, table_path
 
 
 def ingest_csv_exports(spark: SparkSession, exports: dict[str, str], output: str,
@@ -37,6 +38,21 @@ def ingest_csv_exports(spark: SparkSession, exports: dict[str, str], output: str
     return read_reports(spark, output, with_source=True, sources=list(exports))
 
 
+def ingest_lookup_exports(spark: SparkSession, exports: dict[str, str], output: str, mode: str = "errorifexists") -> DataFrame:
+    """Convert headed CSV exports of the lookup tables into one Parquet dataset each, with declared schemas.
+
+    ``exports`` maps table names (geocodes, zip_incomes, police_stations) to
+    CSV paths; each becomes ``<output>/<table>.parquet``. An existing target
+    is only replaced with ``mode='overwrite'``. Returns the written datasets read back
+    together, with their name in ``dataset`` and NULL in columns that one doesn't have.
+    """
+    read = []
+    for name, path in exports.items():
+        read_csv_export(spark, path, LOOKUP_SCHEMAS[name], multi_line=True).write.mode(mode).parquet(table_path(output, name))
+        read.append(read_table(spark, output, name).select(F.lit(name).alias("dataset"), "*"))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), read)
+
+
 def write_incidents_by_month(spark: SparkSession, tables_dir: str, output: str | None = None,
                              partitions: int | None = None) -> DataFrame:
     """Write all reports as Parquet partitioned by occurrence year and month, then read it back.

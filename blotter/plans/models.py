@@ -9,9 +9,11 @@ per area and month, so every group is bounded by the calendar span).
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.codes import is_cleared, valid_clock_hour
@@ -23,6 +25,7 @@ HOTSPOTS_K = 12
 SEED = 42
 HORIZON_MONTHS = 12
 OPEN_STATUS = "IC"
+FOLDS = 2
 
 
 def hotspot_kmeans(spark: SparkSession, tables_dir: str, k: int = HOTSPOTS_K, seed: int = SEED) -> DataFrame:
@@ -88,17 +91,25 @@ def train_clearance_model(features: DataFrame):
         cached.unpersist()
 
 
+def in_fold(fold: int, folds: int = FOLDS) -> Column:
+    """Whether a report belongs to this one of ``folds`` parts, by its number."""
+    return F.pmod(F.xxhash64("dr_no"), F.lit(folds)) == fold
+
+
 def cleared_case_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Probability that each open report (status IC) gets cleared, from a model trained on all reports.
+    """Probability that each open report (status IC) gets cleared.
 
-    Trained on the current version of every report (cleared = AA, AO, JA,
-    JO) from offence, weapon, premises, area, hour, class and victim fields.
+    Models learn from the current version of reports (cleared = AA, AO, JA,
+    JO) by offence, weapon, premises, area, hour, class and victim fields. An
+    open report counts as not cleared there, so each is scored by a model that
+    learned from the other folds only.
     """
     from pyspark.ml.functions import vector_to_array
 
     features = _clearance_features(spark, tables_dir)
-    model = train_clearance_model(features)
-    scored = model.transform(features.where(F.col("status") == OPEN_STATUS))
+    parts = [train_clearance_model(features.where(~in_fold(k))).transform(features.where(in_fold(k) & (F.col("status") == OPEN_STATUS)))
+             for k in range(FOLDS)]
+    scored = reduce(DataFrame.unionByName, parts)
     return scored.select("dr_no", vector_to_array("probability")[1].alias("probability_cleared"),
                          (F.col("prediction") == 1.0).alias("predicted_cleared"))
 

@@ -45,7 +45,6 @@ PROFILE_INCIDENT_COLUMNS_SQL = " UNION ALL ".join(
     for source, table in SOURCES.items() for c in REPORT_COLUMNS
 )
 
-VALIDATION_RULES = ["bad_date_occ", "bad_date_rptd", "bad_time", "no_position", "occurred_after_filed"]
 
 
 def validation_reason(occ: F.Column, rptd: F.Column) -> F.Column:

@@ -7,9 +7,8 @@ station responsible for it, so an area with two stations counts under both
 and an area with none drops. Distance is the WGS-84 geodesic in km from the
 incident (lat, lon) to the station (y, x).
 
-The station table is a small lookup: joins broadcast it after a row-count
-check by default, and any strategy of ``blotter.operators.joins`` gives the
-same rows. Filters run before the distance is computed, so the geodesic
+Spark chooses how to join the station table by its size, and any strategy of
+``blotter.operators.joins`` gives the same rows. Filters run before the distance is computed, so the geodesic
 expression chain is evaluated only on the rows that need it.
 """
 
@@ -22,16 +21,10 @@ from blotter.functions.codes import area_number, has_position, is_firearm
 from blotter.functions.dates import report_date
 from blotter.functions.geodesic import geodesic_sql, with_geodesic_km
 from blotter.operators.joins import join_lookup
+from blotter.operators.nearest import nearest_sites
 from blotter.plans import duckdb_sql as q
 from blotter.sources.tables import read_reports, read_stations
 
-# Nearest-station search: grid cell size in degrees, an upper bound in km on
-# the length of one degree of latitude or longitude anywhere on WGS-84, and
-# the most stations the search accepts (they travel in the plan as a literal
-# list, paired only with the distinct grid cells).
-CELL_DEGREES = 0.05
-KM_PER_DEGREE_BOUND = 111.71
-MAX_STATIONS = 5_000
 QUANTILE_ACCURACY = 10_000
 
 
@@ -52,7 +45,7 @@ WHERE {q.is_firearm('weapon_used_cd')} AND {q.has_position()}
 """
 
 
-def with_station_distance(rows: DataFrame, stations: DataFrame, strategy: str = "broadcast") -> DataFrame:
+def with_station_distance(rows: DataFrame, stations: DataFrame, strategy: str = "auto") -> DataFrame:
     """``rows`` (area, lat, lon, ...) joined to every station of their area, with ``distance_km``."""
     keyed = rows.withColumn("_area", area_number("area"))
     joined = join_lookup(keyed, stations.withColumnRenamed("prec", "_area"), "_area", "inner", strategy)
@@ -70,7 +63,7 @@ def summarise_by_division(distances: DataFrame, by: tuple[str, ...] = ("division
         F.count("*").alias("incidents_total"), F.round(F.avg("distance_km"), 4).alias("average_distance"))
 
 
-def division_distance_summary(spark: SparkSession, tables_dir: str, strategy: str = "broadcast") -> DataFrame:
+def division_distance_summary(spark: SparkSession, tables_dir: str, strategy: str = "auto") -> DataFrame:
     """Per division: located firearm incidents and their mean distance to the responsible station.
 
     Sorted by incidents descending, then division.
@@ -198,58 +191,22 @@ def approx_distance_quantiles_by_division(spark: SparkSession, tables_dir: str)
     ``percentile_approx`` keeps a mergeable quantile summary per group, so
     the quantiles come from partial aggregates without sorting any group.
     """
-    distances = _firearm_distances(spark, tables_dir, [], "broadcast")
+    distances = _firearm_distances(spark, tables_dir, [], "auto")
     qs = F.percentile_approx("distance_km", [0.5, 0.9], QUANTILE_ACCURACY)
     return distances.groupBy("division").agg(qs.alias("_q")).select(
         "division", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
 
 
-def _station_rows(spark: SparkSession, tables_dir: str) -> list:
-    stations = read_stations(spark, tables_dir)
-    count = stations.count()
-    if count > MAX_STATIONS:
-        raise ValueError(f"{count} stations exceed the nearest-station lookup bound of {MAX_STATIONS}")
-    return stations.collect()
-
-
-def nearest_stations(rows: DataFrame, spark: SparkSession, tables_dir: str,
-                     cell_degrees: float = CELL_DEGREES) -> DataFrame:
+def nearest_stations(rows: DataFrame, spark: SparkSession, tables_dir: str) -> DataFrame:
     """``rows`` (lat, lon, ...) with the nearest station's fid, prec, division and distance_km.
 
     Ties go to the smaller fid. The nearest station depends only on the
     position, so it is found once per distinct (lat, lon) and joined back.
-    The search is exact without pairing every position with every station:
-    positions are bucketed into grid cells, and for each distinct cell the
-    candidates are the stations whose distance from the cell centre is at
-    most the best such distance plus twice the cell radius (by the triangle
-    inequality no other station can be nearest for any point of the cell).
-    Only (position, candidate) pairs get an exact geodesic. The station list
-    is a bounded lookup (row count checked).
     """
-    stations = _station_rows(spark, tables_dir)
-    station_array = F.array(*[
-        F.struct(F.lit(s.fid).alias("fid"), F.lit(s.prec).alias("prec"), F.lit(s.division).alias("division"),
-                 F.lit(s.x).alias("x"), F.lit(s.y).alias("y"))
-        for s in stations
-    ])
-    radius_km = cell_degrees * KM_PER_DEGREE_BOUND
-    g = cell_degrees
-    positions = rows.select("lat", "lon").distinct().withColumns({
-        "_cr": F.floor(F.col("lat") / g),
-        "_cc": F.floor(F.col("lon") / g),
-    })
-    cells = positions.select("_cr", "_cc").distinct().select(
-        "_cr", "_cc", ((F.col("_cr") + 0.5) * g).alias("_clat"), ((F.col("_cc") + 0.5) * g).alias("_clon"),
-        F.explode(station_array).alias("_s"))
-    cells = with_geodesic_km(cells.select("_cr", "_cc", "_clat", "_clon", "_s.*"), "_clat", "_clon", "y", "x",
-                             out="_cd")
-    best = cells.groupBy("_cr", "_cc").agg(F.min("_cd").alias("_best"))
-    candidates = cells.join(best, ["_cr", "_cc"]).where(F.col("_cd") <= F.col("_best") + 2 * radius_km).select(
-        "_cr", "_cc", "fid", "prec", "division", "x", "y")
-    pairs = with_geodesic_km(positions.join(candidates, ["_cr", "_cc"]), "lat", "lon", "y", "x")
-    nearest = pairs.groupBy("lat", "lon").agg(F.min(F.struct("distance_km", "fid", "prec", "division")).alias("_n"))
-    return rows.join(nearest, ["lat", "lon"]).select(
-        *rows.columns, "_n.fid", "_n.prec", "_n.division", "_n.distance_km")
+    stations = read_stations(spark, tables_dir).select(
+        F.col("y").alias("site_lat"), F.col("x").alias("site_lon"), F.struct("fid", "prec", "division").alias("site"))
+    nearest = nearest_sites(rows, stations)
+    return rows.join(nearest, ["lat", "lon"]).select(*rows.columns, "site.*", "distance_km")
 
 
 def nearest_station_per_incident(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -285,11 +242,33 @@ FROM r GROUP BY 1
 
 def responsible_vs_nearest_station(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per area with a station: located incidents, and how many have their nearest station elsewhere."""
-    precincts = read_stations(spark, tables_dir).select(F.col("prec").alias("_area")).distinct()
-    rows = read_reports(spark, tables_dir, ["area", "lat", "lon"]).where(has_position()).select(
-        area_number("area").alias("_area"), "lat", "lon")
-    rows = join_lookup(rows, precincts, "_area", "left_semi", "broadcast")
-    nearest = nearest_stations(rows, spark, tables_dir)
-    return nearest.groupBy(F.col("_area").alias("area")).agg(
-        F.count("*").alias("incidents"), F.count_if(F.col("prec") != F.col("_area")).alias("nearest_elsewhere")
+    rows = read_reports(spark, tables_dir, ["area", "lat", "lon"]).select(area_number("area").alias("area"), "lat", "lon")
+    return _nearest_elsewhere(rows, ["area"], spark, tables_dir)
+
+
+def nearest_station_changes_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same per area and occurrence year, to follow how coverage shifts. Rows without a readable date are left out."""
+    rows = read_reports(spark, tables_dir, ["area", "lat", "lon", "date_occ"]).select(
+        area_number("area").alias("area"), F.year(report_date("date_occ")).alias("year"), "lat", "lon")
+    return _nearest_elsewhere(rows.where("year is not null"), ["area", "year"], spark, tables_dir)
+
+
+def _nearest_elsewhere(rows: DataFrame, by: list[str], spark: SparkSession, tables_dir: str) -> DataFrame:
+    precincts = read_stations(spark, tables_dir).select(F.col("prec").alias("area")).distinct()
+    located = join_lookup(rows.where(has_position()), precincts, "area", "left_semi")
+    counted = located.groupBy(*by, "lat", "lon").agg(F.count("*").alias("n"))
+    elsewhere = F.when(F.col("prec") != F.col("area"), F.col("n")).otherwise(0)
+    return nearest_stations(counted, spark, tables_dir).groupBy(*by).agg(
+        F.sum("n").alias("incidents"), F.sum(elsewhere).alias("nearest_elsewhere")
     ).withColumn("share", F.col("nearest_elsewhere") / F.col("incidents"))
+
+
+NEAREST_STATION_CHANGES_BY_YEAR_SQL = f"""
+WITH {_NEAREST_BY_POSITION},
+r AS (SELECT {q.area_number('i.area')} AS area, CAST(year({q.report_date('i.date_occ')}) AS INTEGER) AS year, n.prec FROM {q.INCIDENTS} i
+      JOIN nearest n ON i.lat = n.lat AND i.lon = n.lon
+      WHERE {q.area_number('i.area')} IN (SELECT prec FROM police_stations))
+SELECT area, year, count(*) AS incidents, CAST(count_if(prec <> area) AS BIGINT) AS nearest_elsewhere,
+       count_if(prec <> area) / count(*) AS share
+FROM r WHERE year IS NOT NULL GROUP BY 1, 2
+"""

@@ -57,6 +57,19 @@ SOURCES: dict[str, str] = {
     NEWER_SOURCE: "crimes_2020_on",
 }
 
+
+def _schema(**types: type[T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(name, kind()) for name, kind in types.items()])
+
+
+# The lookup tables and their columns, in export order.
+LOOKUP_SCHEMAS: dict[str, T.StructType] = {
+    "geocodes": _schema(lat=T.DoubleType, lon=T.DoubleType, zipcode=T.StringType),
+    "zip_incomes": _schema(zip_code=T.IntegerType, community=T.StringType, estimated_median_income=T.StringType),
+    "police_stations": _schema(x=T.DoubleType, y=T.DoubleType, fid=T.LongType, division=T.StringType, location=T.StringType,
+                               prec=T.IntegerType),
+}
+
 FEED_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType()),

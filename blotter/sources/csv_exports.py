@@ -27,12 +27,9 @@ CSV_READ_OPTIONS = {
 }
 
 
-def read_csv_export(spark: SparkSession, path: str, schema: T.StructType = REPORT_SCHEMA) -> DataFrame:
-    """One export (a file or a folder of part files) read with the declared schema."""
-    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+def read_csv_export(spark: SparkSession, path: str, schema: T.StructType = REPORT_SCHEMA, multi_line: bool = False) -> DataFrame:
+    """One export (a file or a folder of part files) read with the declared schema.
 
-
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """An export read with types inferred from the data (an extra pass over it)."""
-    return spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "true").option(
-        "enforceSchema", "false").csv(path)
+    With ``multi_line``, quoted fields may hold line breaks, and Spark reads each file in one task.
+    """
+    return spark.read.options(**CSV_READ_OPTIONS, multiLine=multi_line).schema(schema).csv(path)

@@ -8,9 +8,9 @@ does not give exactly 28 fields is malformed. Data fields follow the export's
 column order; an empty field is NULL, integers may carry leading zeros, and a
 number that does not read is NULL while text stays as written.
 
-Everything runs as DataFrame expressions: the header of each file comes from
-a per-file aggregation (one row per file, joined back), and the fields and
-their count from ``from_csv``.
+Everything runs as DataFrame expressions. Where lines are numbered, a filter on
+the number that reaches the scan finds the headers, and the join brings one small row for
+each file. Fields and their count come from ``from_csv``.
 """
 
 from __future__ import annotations
@@ -57,11 +57,16 @@ def read_text_feed(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 def classify_lines(lines: DataFrame, order: str = "line_no") -> DataFrame:
     """``lines`` with a ``kind`` column: header, repeated_header, blank, data or malformed.
 
-    A file's header is its line first in ``order``.
+    A file's header is its line 1. Lines without numbers of their own are
+    ordered by another column, ``order``, and the first is the header.
     """
-    first = lines.groupBy("file_name").agg(
-        F.min(order).alias("_first_no"), F.min_by("line", order).alias("_first_line"))
-    joined = lines.join(first, "file_name")
+    if order == "line_no":
+        first = lines.where("line_no = 1").groupBy("file_name").agg(
+            F.min(order).alias("_first_no"), F.min("line").alias("_first_line"))
+    else:
+        first = lines.where(F.col(order).isNotNull()).groupBy("file_name").agg(
+            F.min(order).alias("_first_no"), F.min_by("line", order).alias("_first_line"))
+    joined = lines.join(first, "file_name", "left")
     kind = (
         F.when(F.col(order) == F.col("_first_no"), "header")
         .when(F.col("line") == F.col("_first_line"), "repeated_header")
@@ -69,7 +74,7 @@ def classify_lines(lines: DataFrame, order: str = "line_no") -> DataFrame:
         .when(has_all_fields("line"), "data")
         .otherwise("malformed")
     )
-    return joined.withColumn("kind", kind).drop("_first_no")
+    return joined.withColumn("kind", kind).drop("_first_no", "_first_line")
 
 
 def parse_fields(lines: DataFrame, keep: list[str], as_text: Sequence[str] = ()) -> DataFrame:

@@ -53,15 +53,6 @@ def read_reports(
     return out
 
 
-def union_sources(frames: dict[str, DataFrame]) -> DataFrame:
-    """Union of per-export frames with a leading ``source`` column."""
-    parts = [df.select(F.lit(src).alias("source"), *df.columns) for src, df in frames.items()]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
 def read_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "police_stations", ["fid", "prec", "division", "x", "y"])
 

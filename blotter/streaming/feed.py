@@ -1,6 +1,6 @@
 """Streaming jobs over raw feed files arriving as Parquet line files.
 
-Every arriving file holds the lines of one received feed file (file name,
+Every arriving file holds all lines of one or more received feed files (file name,
 line number, text, arrival time); files are taken oldest first. A
 micro-batch always holds whole files, so the per-file header rules of
 ``blotter.sources.feed`` apply inside each batch.
@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.functions.codes import day_part
-from blotter.functions.dates import report_timestamp
+from blotter.functions.dates import report_date
 from blotter.plans.dayparts import ROADWAY_PREMISES
 from blotter.schemas import FEED_SCHEMA
-from blotter.sources.feed import has_all_fields, parse_feed, parse_fields
+from blotter.sources.feed import parse_feed
 
-FILES_PER_TRIGGER = 1
-LATENESS = "30 days"
+#: Files a micro-batch takes at most, which bounds how much is done again after a failure.
+FILES_PER_TRIGGER = 1_000
+LATENESS_DAYS = 30
 
 
 def feed_stream(spark: SparkSession, incoming: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
@@ -79,33 +80,31 @@ def read_daypart_counts(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(output).groupBy("day_part").agg(F.sum("count").alias("count"))
 
 
+def _daily_arrivals(lateness_days: int):
+    def transform(batch: DataFrame) -> DataFrame:
+        occurred, filed = report_date("date_occ"), report_date("date_rptd")
+        late = F.coalesce(F.datediff(filed, occurred) > lateness_days, F.lit(False))
+        rows = parse_feed(batch, keep=[]).select(occurred.alias("occ_date"), late.alias("late")).where("occ_date is not null")
+        return rows.groupBy("occ_date", "late").agg(F.count("*").alias("incidents"))
+    return transform
+
+
 def run_late_window_counts(spark: SparkSession, incoming: str, output: str, checkpoint: str,
-                           lateness: str = LATENESS) -> None:
-    """Daily counts by occurrence date over the feed, dropping rows that arrive too late.
-
-    The watermark trails the latest occurrence time seen by ``lateness``; a
-    row whose occurrence day the watermark has already closed is dropped and
-    its day's state is gone. Each micro-batch writes the days it updated
-    (update mode) into its own ``batch_id`` partition; the current count of a
-    day is its row in the latest batch. Rows are parsed one by one here (28
-    fields, a readable report number and occurrence date), so headers and
-    blank lines drop out.
+                           lateness_days: int = LATENESS_DAYS) -> None:
+    """Add the daily counts, by occurrence date, of newly arrived feed files to ``output``; late reports count apart.
+
+    A report is late if it was filed more than ``lateness_days`` days after it
+    occurred. Its own dates decide, not what has arrived before, so the counts
+    are the same however files come in. A report without a readable
+    filing date isn't late.
     """
-    lines = feed_stream(spark, incoming)
-    rows = parse_fields(lines.where(has_all_fields("line")), keep=[]).where(
-        F.col("dr_no").isNotNull())
-    dated = rows.select(report_timestamp("date_occ").alias("occ_ts")).where(F.col("occ_ts").isNotNull())
-    daily = dated.withWatermark("occ_ts", lateness).groupBy(F.window("occ_ts", "1 day")).agg(
-        F.count("*").alias("incidents"))
-    out = daily.select(F.to_date(F.col("window.start")).alias("occ_date"), "incidents")
     query = (
-        out.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-        .foreachBatch(_write_batch(output, lambda batch: batch)).trigger(availableNow=True).start()
+        feed_stream(spark, incoming).writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(_write_batch(output, _daily_arrivals(lateness_days))).trigger(availableNow=True).start()
     )
     _run(query)
 
 
-def read_late_window_counts(spark: SparkSession, output: str) -> DataFrame:
-    """Current daily counts: each day's row from the latest batch that updated it."""
-    rows = spark.read.parquet(output)
-    return rows.groupBy("occ_date").agg(F.max_by("incidents", "batch_id").alias("incidents"))
+def read_late_window_counts(spark: SparkSession, output: str, late: bool = False) -> DataFrame:
+    """Current daily counts of the reports that came in time, or of the late ones."""
+    return spark.read.parquet(output).where(F.col("late") == late).groupBy("occ_date").agg(F.sum("incidents").alias("incidents"))

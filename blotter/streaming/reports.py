@@ -22,7 +22,8 @@ from blotter.functions.dates import month_text, report_date, year_text
 from blotter.plans.stations import firearm_rows, summarise_by_division, with_station_distance
 from blotter.schemas import REPORT_COLUMNS, REPORT_SCHEMA
 
-FILES_PER_TRIGGER = 1
+#: Files a micro-batch takes at most, which bounds how much is done again after a failure.
+FILES_PER_TRIGGER = 1_000
 
 
 def report_stream(spark: SparkSession, incoming: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
@@ -63,8 +64,7 @@ def run_division_distance(spark: SparkSession, incoming: str, stations: DataFram
                           checkpoint: str) -> None:
     """Bring the per-division firearm counts and mean station distance up to date.
 
-    ``stations`` is a static table joined to the stream (broadcast after a
-    row-count check).
+    ``stations`` is a static table joined to the stream.
     """
     rows = firearm_rows(report_stream(spark, incoming).select("weapon_used_cd", "area", "lat", "lon"))
     summary = summarise_by_division(with_station_distance(rows, stations))

@@ -26,6 +26,7 @@ CASES = [
     (stations.division_report_text, stations.DIVISION_REPORT_TEXT_SQL),
     (stations.nearest_station_per_incident, stations.NEAREST_STATION_PER_INCIDENT_SQL),
     (stations.responsible_vs_nearest_station, stations.RESPONSIBLE_VS_NEAREST_STATION_SQL),
+    (stations.nearest_station_changes_by_year, stations.NEAREST_STATION_CHANGES_BY_YEAR_SQL),
 ]
 
 

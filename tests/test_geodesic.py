@@ -14,6 +14,10 @@ KNOWN = [
     ((0.0, 0.0, 90.0, 0.0), 10001.965729),           # quarter meridian
     ((-dms(37, 57, 3.72030), dms(144, 25, 29.52440), -dms(37, 39, 10.15610), dms(143, 55, 35.38390)), 54.972271),
     ((34.0, -118.0, 34.0, -118.0), 0.0),
+    ((0.0, 0.0, 0.5, 179.5), 19936.288579),          # nearly opposite points
+    ((0.0, 0.0, 0.5, 179.7), 19944.127421),
+    ((90.0, 0.0, -90.0, 0.0), 20003.931459),
+    ((0.0, 0.0, 0.0, 180.0), 20003.931459),          # over a pole, which is shorter than along the equator
 ]
 
 
@@ -24,14 +28,13 @@ def test_known_distances(spark):
         assert g == pytest.approx(want, abs=1e-6)
 
 
-def test_symmetric_null_and_antipodal(spark):
-    rows = [(34.0, -118.25, 34.1, -118.15), (34.1, -118.15, 34.0, -118.25), (None, -118.0, 34.0, -118.0),
-            (0.0, 0.0, 0.5, 179.7)]
+def test_symmetric_and_null(spark):
+    rows = [(34.0, -118.25, 34.1, -118.15), (34.1, -118.15, 34.0, -118.25), (None, -118.0, 34.0, -118.0)]
     df = spark.createDataFrame(rows, "a double, b double, c double, d double")
     got = [r[0] for r in df.select(geodesic_km("a", "b", "c", "d")).collect()]
     assert got[0] == pytest.approx(got[1], abs=1e-9)
     assert got[0] == pytest.approx(geodesic_km_python(*rows[0]), abs=1e-9)
-    assert got[2] is None and got[3] is None
+    assert got[2] is None
 
 
 def test_duckdb_form_agrees(spark):

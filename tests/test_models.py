@@ -15,12 +15,14 @@ def test_hotspots_partition_located_rows(spark, tables_dir, duckdb_con):
         "WHERE lat <> 0 AND lon <> 0").fetchone()[0]
     assert len(got) == models.HOTSPOTS_K
     assert sum(r.incidents for r in got) == located
-    # Lloyd's fixed point: every position is closest to the centre of its own cluster.
+    # Counting each position at its nearest centre gives the clusters' sizes, but for the few that the last step moved.
     centres = np.array([[r.center_lat, r.center_lon] for r in got])
     pts = np.array(duckdb_con.execute(
-        "SELECT lat, lon FROM crimes_2010_2019 WHERE lat <> 0 AND lon <> 0 USING SAMPLE 500 ROWS").fetchall())
+        "SELECT lat, lon FROM (SELECT lat, lon FROM crimes_2010_2019 UNION ALL SELECT lat, lon FROM crimes_2020_on) "
+        "WHERE lat <> 0 AND lon <> 0").fetchall())
     nearest = np.argmin(((pts[:, None, :] - centres[None, :, :]) ** 2).sum(-1), axis=1)
-    assert len(set(nearest)) > 1
+    sizes = np.bincount(nearest, minlength=len(got))
+    assert np.abs(sizes - [r.incidents for r in got]).sum() <= 0.02 * located
 
 
 def test_classifier_beats_prior_on_held_out_rows(spark, tables_dir):
@@ -40,6 +42,23 @@ def test_classifier_scores_every_open_report_once(spark, tables_dir):
     assert scored.where((F.col("probability_cleared") < 0) | (F.col("probability_cleared") > 1)).count() == 0
 
 
+def test_no_report_is_scored_by_a_model_that_learned_from_it(spark, tables_dir, monkeypatch):
+    learned = []
+
+    class Model:
+        def __init__(self, numbers):
+            self.numbers = numbers
+
+        def transform(self, rows):
+            learned.append((self.numbers, {r.dr_no for r in rows.select("dr_no").collect()}))
+            return whole(rows).transform(rows)
+
+    whole = models.train_clearance_model
+    monkeypatch.setattr(models, "train_clearance_model", lambda rows: Model({r.dr_no for r in rows.select("dr_no").collect()}))
+    models.cleared_case_classifier(spark, tables_dir)
+    assert len(learned) == models.FOLDS and all(seen and scored and not seen & scored for seen, scored in learned)
+
+
 def test_forecast_back_test_beats_flat_mean(spark):
     big = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     from blotter.plans import months

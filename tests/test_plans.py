@@ -35,20 +35,16 @@ def test_join_strategy_is_planned(spark, tables_dir, strategy, expected):
     assert expected in text
 
 
-def test_broadcast_falls_back_past_the_bound(spark, tables_dir):
-    from blotter.operators.joins import join_lookup
-    from blotter.sources.tables import read_reports, read_stations
-
+@pytest.mark.parametrize("threshold,expected", [("10m", "BroadcastHashJoin"), ("-1", "SortMergeJoin")])
+def test_size_in_bytes_decides_by_default(spark, tables_dir, threshold, expected):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     try:
-        rows = read_reports(spark, tables_dir, ["area"]).selectExpr("try_cast(area as int) as prec")
-        text = plan(join_lookup(rows, read_stations(spark, tables_dir), "prec", strategy="broadcast",
-                                max_broadcast_rows=5))
+        text = plan(stations.division_distance_summary(spark, tables_dir))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "SortMergeJoin" in text and "BroadcastHashJoin" not in text
+    assert [j for j in ("BroadcastHashJoin", "SortMergeJoin") if j in text] == [expected]
 
 
 def test_filter_and_columns_reach_the_scan(spark, tables_dir):
