@@ -146,13 +146,19 @@ def test_matches_independent_sql(spark, tables_dir, duckdb_con, job, sql):
 
 
 def test_partitioned_write_replaces_only_written_partitions(spark, tables_dir, scratch):
-    path = os.path.join(scratch, "by_month")
+    from blotter.sources.tables import read_table
+
+    path, part = os.path.join(scratch, "by_month"), os.path.join(scratch, "part")
     full = ingest.write_incidents_by_month(spark, tables_dir, path)
-    total = full.count()
-    assert full.where(F.col("occ_year").isNull()).count() > 0
-    assert any(p.startswith("occ_year=__HIVE_DEFAULT_PARTITION__") for p in os.listdir(path))
-    again = ingest.write_incidents_by_month(spark, tables_dir, path)
-    assert again.count() == total
+    before = {(r.occ_year, r.occ_month): r["count"] for r in full.groupBy("occ_year", "occ_month").count().collect()}
+    assert before[None, None] > 0
+    # A warehouse with one report of March 2015 in each export: only that month is written again.
+    for table in ("crimes_2010_2019", "crimes_2020_on"):
+        one = read_table(spark, tables_dir, table).limit(1).withColumn("date_occ", F.lit("03/05/2015 12:00:00 AM"))
+        one.write.parquet(os.path.join(part, f"{table}.parquet"))
+    again = ingest.write_incidents_by_month(spark, part, path)
+    after = {(r.occ_year, r.occ_month): r["count"] for r in again.groupBy("occ_year", "occ_month").count().collect()}
+    assert before[2015, 3] > 2 and after == before | {(2015, 3): 2}
 
 
 def test_merge_is_idempotent(spark, tables_dir, scratch):
@@ -191,3 +197,29 @@ def test_command_line_runner_writes_the_result(spark, tables_dir, scratch):
     from blotter.plans import dayparts
 
     assert got == {r.day_part: r["count"] for r in dayparts.incidents_by_daypart(spark, tables_dir).collect()}
+
+
+def test_command_line_runs_ingest_and_streaming_jobs(spark, scratch):
+    import json
+
+    from blotter.__main__ import main
+    from blotter.plans import ingest
+    from blotter.schemas import FEED_SCHEMA
+    from blotter.streaming import feed
+
+    # A made-up income table with a comma, doubled quotes, a line break and an empty field.
+    with open(os.path.join(scratch, "incomes.csv"), "w") as f:
+        f.write('Zip Code,Community,Income\n90001,"A, ""b""\nc","$1,200 "\n90002,D,\n')
+    exports = {"zip_incomes": os.path.join(scratch, "incomes.csv")}
+    target = os.path.join(scratch, "warehouse")
+    main(["ingest.ingest_lookup_exports", "--set", f"exports={json.dumps(exports)}", "--set", f"output={target}"])
+    got = spark.read.parquet(os.path.join(target, "zip_incomes.parquet")).collect()
+    assert sorted(map(tuple, got)) == [(90001, 'A, "b"\nc', "$1,200 "), (90002, "D", None)]
+    with pytest.raises(Exception, match="(?i)already.exists"):
+        ingest.ingest_lookup_exports(spark, exports, target)
+
+    row = ",".join(["7"] * len(REPORT_FIELDS))
+    folders = {name: os.path.join(scratch, name) for name in ("incoming", "output", "checkpoint")}
+    spark.createDataFrame([("f", 1, EXPORT_HEADER, None), ("f", 2, row, None)], FEED_SCHEMA).coalesce(1).write.parquet(folders["incoming"])
+    main(["streaming.feed.run_feed_ingest", *[x for name, path in folders.items() for x in ("--set", f"{name}={path}")]])
+    assert [r.dr_no for r in feed.read_ingested(spark, folders["output"]).collect()] == [7]
