@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.codes import valid_clock_hour
-from blotter.functions.dates import report_timestamp
+from blotter.functions.dates import report_date
 from blotter.plans import duckdb_sql as q
 from blotter.schemas import NEWER_SOURCE, OLDER_SOURCE, REPORT_COLUMNS, SOURCES
 from blotter.session import work_dir
@@ -46,9 +46,8 @@ PROFILE_INCIDENT_COLUMNS_SQL = " UNION ALL ".join(
 )
 
 
-
 def validation_reason(occ: F.Column, rptd: F.Column) -> F.Column:
-    """The first failing rule of a report row, or NULL when all pass."""
+    """The first failing rule of a report row with these occurrence and filing days, or NULL when all pass."""
     return (
         F.when(occ.isNull(), "bad_date_occ")
         .when(rptd.isNull(), "bad_date_rptd")
@@ -66,8 +65,7 @@ def validate_incidents(spark: SparkSession, tables_dir: str, clean: str | None =
     for every input row, read back from the two tables.
     """
     rows = read_reports(spark, tables_dir, with_source=True)
-    checked = rows.withColumn("reason", validation_reason(report_timestamp("date_occ"),
-                                                          report_timestamp("date_rptd")))
+    checked = rows.withColumn("reason", validation_reason(report_date("date_occ"), report_date("date_rptd")))
     clean = clean or work_dir(spark, "validated-clean")
     quarantine = quarantine or work_dir(spark, "validated-quarantine")
     checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(clean)
@@ -87,7 +85,7 @@ WITH d AS (SELECT source, dr_no, time_occ, lat, lon,
 SELECT source, dr_no,
        CASE WHEN occ IS NULL THEN 'bad_date_occ' WHEN rptd IS NULL THEN 'bad_date_rptd'
             WHEN {q.valid_hour('time_occ')} IS NULL THEN 'bad_time'
-            WHEN lat = 0 OR lon = 0 THEN 'no_position' WHEN occ > rptd THEN 'occurred_after_filed' END AS reason
+            WHEN lat = 0 OR lon = 0 THEN 'no_position' WHEN CAST(occ AS DATE) > CAST(rptd AS DATE) THEN 'occurred_after_filed' END AS reason
 FROM d
 """
 

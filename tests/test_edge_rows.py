@@ -108,3 +108,15 @@ def test_clearance_uses_current_copies(spark, warehouse):
     got = {(r.area, r.part_1_2): (r.reports, r.cleared) for r in offences.clearance_rate_by_area(spark, warehouse)
            .collect()}
     assert got[("07", 1)] == (7, 1)
+
+
+def test_a_report_filed_on_its_day_is_sound(spark):
+    from blotter.functions.dates import report_date
+    from blotter.plans.quality import validation_reason
+
+    filed = "01/05/2015 12:00:00 AM"
+    rows = [report(date_occ="01/05/2015 12:00:00 PM", date_rptd=filed), report(date_occ="01/06/2015 12:00:00 AM", date_rptd=filed),
+            report(date_occ="1/5/2015", date_rptd=filed), report(date_rptd="2015-01-05"), report(time_occ=1175), report(lon=0.0)]
+    reason = validation_reason(report_date("date_occ"), report_date("date_rptd"))
+    got = [r[0] for r in spark.createDataFrame(rows, REPORT_SCHEMA).select(reason).collect()]
+    assert got == [None, "occurred_after_filed", "bad_date_occ", "bad_date_rptd", "bad_time", "no_position"]
