@@ -14,6 +14,8 @@ from blotter.llm.licence_texts import TEMPLATES
 
 #: Dice coefficient from which a passage counts as a licence text.
 SIMILARITY = 0.8
+#: By how much bounds that come before the comparison are loosened, so that rounding never costs a match on the bound.
+SLACK = 1e-9
 
 
 def words_of(text: Column) -> Column:
@@ -43,13 +45,14 @@ def telling_words(pairs: Sequence[str], least: float) -> list[list[str]]:
     words are taken first, as they are rare elsewhere.
     """
     words = sorted({w for p in pairs for w in p.split(" ")}, key=lambda w: (-len(w), w))
+    needed = len(pairs) * least / (2 - least) * (1 - SLACK)
     groups = []
     while words:
         group, without = [], [p.split(" ") for p in pairs]
-        while words and len(without) >= len(pairs) * least / (2 - least):
+        while words and len(without) >= needed:
             group.append(words.pop(0))
             without = [p for p in without if group[-1] not in p]
-        if len(without) < len(pairs) * least / (2 - least):
+        if len(without) < needed:
             groups.append(group)
     return groups
 
@@ -89,7 +92,7 @@ def find_licences(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
     without the words that a match must have are left aside.
     """
     known = template_pairs(docs.sparkSession, templates) if templates else []
-    reach = (2 - least) / least
+    reach = (2 - least) / least * (1 + SLACK)
     sizes = [len(pairs) for _, pairs in known] or [0]
     hopeful = docs.where(may_match(F.col(text_col), known, least))
     found = passages(hopeful, id_col, text_col).where(may_match(F.col("passage"), known, least)).withColumn(

@@ -251,6 +251,13 @@ def test_licence_notices(spark, no_docs):
     assert licences.find_licences(no_docs).count() == 0
 
 
+def test_licences_just_similar_enough(spark):
+    lines = ["CC BY-NC 4.0", "CC BY-SA 4.0", "Foo Bar released under the MIT License."]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    got = {(r.passage, r.licence, r.similarity) for r in licences.find_licences(docs).collect() if r.kind == "line"}
+    assert got == {(line, name, 0.8) for line, name in zip(lines, ["CC-BY-NC-4.0", "CC-BY-SA-4.0", "MIT"])}
+
+
 def test_pipeline_stages_keep_columns(spark, small_tables_dir):
     import corpus_pipeline
     from blotter.llm.common import stage
