@@ -17,7 +17,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.common import bound_batches, keep_rows, read_documents, stage
@@ -55,16 +55,19 @@ def _bits(values: np.ndarray) -> np.ndarray:
     return np.unpackbits(np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, fp): the SimHash of every document, as a signed long."""
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, id_col: str = "doc_id", text_col: str = "text",
+                 key: Column | None = None) -> DataFrame:
+    """(doc_id, fp): the SimHash of every document, as a signed long. A string ``key`` is added as it is."""
     bound_batches(docs.sparkSession)
+    others = [] if key is None else ["key"]
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             fps = np.fromiter((simhash(t.as_py(), shingle_words) for t in batch["text"]), np.uint64, batch.num_rows)
-            yield pa.record_batch([batch["doc_id"], pa.array(fps.view(np.int64))], ["doc_id", "fp"])
+            yield pa.record_batch([batch["doc_id"], pa.array(fps.view(np.int64)), *(batch[c] for c in others)], ["doc_id", "fp", *others])
 
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(hashed, "doc_id long, fp long")
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), *(key.alias(c) for c in others))
+    return rows.mapInArrow(hashed, ", ".join(["doc_id long, fp long", *(f"{c} string" for c in others)]))
 
 
 def bit_parts(fps: DataFrame, parts: int = PARTS) -> list[list[int]]:
@@ -218,6 +221,12 @@ def similar_pairs(fps: DataFrame, max_distance: int = MAX_DISTANCE, parts: int =
     return probes.join(index, "key").where(near).select("src", "dst")
 
 
+def _rooted(firsts: DataFrame, max_distance: int) -> DataFrame:
+    """(fp, root, first): the distinct fingerprints of ``firsts``, with one fingerprint that stands for their component."""
+    linked = connected_components(similar_pairs(firsts.select("fp"), max_distance)).toDF("fp", "root")
+    return firsts.join(linked, "fp", "left").select("fp", F.coalesce("root", "fp").alias("root"), "first")
+
+
 def simhash_components(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE,
                        id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, fingerprint, component_id): one row per row of ``docs``.
@@ -231,9 +240,7 @@ def simhash_components(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_
     """
     marked = stage(fingerprints(docs, shingle_words, id_col, text_col), "simhash")
     firsts = stage(marked.groupBy("fp").agg(F.min("doc_id").alias("first")), "simhash-distinct")
-    links = similar_pairs(firsts.select("fp"), max_distance)
-    linked = connected_components(links).toDF("fp", "root")
-    rooted = firsts.join(linked, "fp", "left").select("fp", F.coalesce("root", "fp").alias("root"), "first")
+    rooted = _rooted(firsts, max_distance)
     lowest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     components = rooted.join(lowest, "root").select("fp", "component_id")
     return marked.join(components, "fp").select(
@@ -242,10 +249,17 @@ def simhash_components(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE,
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each SimHash component: that with the smallest id. All columns stay."""
-    found = simhash_components(docs, shingle_words, max_distance, id_col, text_col)
-    kept = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id", F.lit(0))
-    return keep_rows(docs, kept, F.lit(0), id_col)
+    """``docs`` with one document of each SimHash component: that with the smallest id. All columns stay.
+
+    A NULL id counts as larger than all others. Documents that share an id, or
+    have none, are told apart by a hash of their text.
+    """
+    text_hash = F.sha2(F.col(text_col), 256)
+    marked = stage(fingerprints(docs, shingle_words, id_col, text_col, text_hash), "simhash")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")).alias("first")
+    firsts = stage(marked.groupBy("fp").agg(first), "simhash-distinct")
+    kept = _rooted(firsts, max_distance).groupBy("root").agg(F.min("first").alias("first")).select("first.doc_id", "first.key")
+    return keep_rows(docs, kept, text_hash, id_col)
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

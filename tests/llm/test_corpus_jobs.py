@@ -221,6 +221,24 @@ def test_simhash_components(docs, no_docs, texts):
     assert near_duplicates.simhash_components(no_docs).count() == 0
 
 
+@pytest.fixture(scope="module")
+def unclear_ids(spark):
+    """Different texts without an id or with the same one, and near copies of two of them."""
+    pick = random.Random(8)
+    texts = [" ".join(f"w{pick.randrange(10_000)}" for _ in range(300)) for _ in range(8)]
+    rows = [(None if n < 4 else 7, t) for n, t in enumerate(texts)] + [(9, f"{texts[0]} end"), (None, f"{texts[5]} end")]
+    return spark.createDataFrame([(i, t, "en", "s", "old", 1, "r", 2) for i, t in rows], SCHEMA).repartition(3)
+
+
+def test_near_copies_go_by_text_where_ids_are_unclear(unclear_ids):
+    rows = [(r.doc_id, r.text) for r in unclear_ids.collect()]
+    copied = [t.removesuffix(" end") for _, t in rows if t.endswith(" end")]
+    assert all((_simhash(t) ^ _simhash(f"{t} end")).bit_count() <= 4 for t in copied)
+    want = [(i, t) for i, t in rows if (i, t.endswith(" end")) != (None, True) and not (i is None and t in copied)]
+    got = [(r.doc_id, r.text) for r in near_duplicates.drop_near_duplicates(unclear_ids).collect()]
+    assert len(want) == 8 and Counter(got) == Counter(want)
+
+
 def test_pairs_within_distance_are_all_found(spark):
     pick = random.Random(4)
     prints = {pick.getrandbits(64) for _ in range(60)}
