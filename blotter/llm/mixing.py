@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.common import keep_rows, read_documents, running_total, stage
+from blotter.llm.common import read_documents, running_total, stage
 
 LEVELS = ("domain", "lang", "source")
 #: Shares of the mixture by level and value. Values that aren't listed weigh 1 each, so sources count alike.
@@ -99,18 +99,26 @@ def mix(rows: DataFrame, levels: list[str], weights: Mapping[str, Mapping[str, f
     return placed.where((F.col("pass") - 1) * F.col("leaf_tokens") + F.col("position") < F.col("budget")).drop("_order", "leaf_tokens")
 
 
-def _sized(docs: DataFrame) -> DataFrame:
+def _sized(docs: DataFrame, *others: str) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     return docs.select(
-        "doc_id", F.when(F.length(text) >= LONG_TEXT, "long").otherwise("short").alias("domain"), "lang", "source",
+        *others, "doc_id", F.when(F.length(text) >= LONG_TEXT, "long").otherwise("short").alias("domain"), "lang", "source",
         F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("tokens"))
 
 
 def mix_documents(docs: DataFrame, weights: Mapping[str, Mapping[str, float]] = WEIGHTS, token_share: float = TOKEN_SHARE,
                   seed: int = SEED) -> DataFrame:
-    """The rows of ``docs`` in a mixture that uses each document once at most. All columns stay."""
-    chosen = mix(stage(_sized(docs), "mixing"), list(LEVELS), weights, token_share, 1, seed)
-    return keep_rows(docs, chosen.select("doc_id", F.lit(0)), F.lit(0))
+    """The rows of ``docs`` in a mixture that uses each row once at most. All columns stay.
+
+    Rows are staged under numbers of their own, as ids may be missing or
+    repeat. Their random order comes from id and text together, so that such
+    rows are spread like any others.
+    """
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
+    rows = stage(docs.select(F.monotonically_increasing_id().alias("row"), whole), "mixing-rows")
+    named = rows.select("row", F.xxhash64("doc.doc_id", "doc.text").alias("doc_id"), "doc.text", "doc.lang", "doc.source")
+    chosen = mix(stage(_sized(named, "row"), "mixing"), list(LEVELS), weights, token_share, 1, seed)
+    return rows.join(chosen.select("row"), "row", "left_semi").select("doc.*")
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:

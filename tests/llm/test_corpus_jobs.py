@@ -182,6 +182,14 @@ def test_mixture_keeps_columns(docs):
     assert mixing.mix_documents(docs, token_share=1.0).columns == docs.columns
 
 
+def test_mixture_keeps_rows_with_unclear_ids(unclear_ids):
+    repeated = unclear_ids.unionByName(unclear_ids.where("doc_id = 9"))
+    assert Counter(mixing.mix_documents(repeated, token_share=1.0).collect()) == Counter(repeated.collect())
+    # One source of short texts gives half of its words, and goes over that by less than one text.
+    words = sum(len(r.text.split()) for r in mixing.mix_documents(unclear_ids, token_share=0.5).collect())
+    assert 1501 <= words < 1501 + 301
+
+
 def test_search_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "SHARD_ROWS", 150)
     monkeypatch.setattr(vector_search, "LEAF_ROWS", 8)
