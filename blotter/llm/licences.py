@@ -1,4 +1,4 @@
-"""Finds licence notices: lines and paragraphs compared with licence texts by the word pairs they share."""
+"""Finds licence notices: lines, sentences, paragraphs and whole documents compared with licence texts by the word pairs they share."""
 
 from __future__ import annotations
 
@@ -16,6 +16,8 @@ from blotter.llm.licence_texts import TEMPLATES
 SIMILARITY = 0.8
 #: By how much bounds that come before the comparison are loosened, so that rounding never costs a match on the bound.
 SLACK = 1e-9
+#: Groups of words that are looked for before the comparison. More of them would let fewer texts through, but cost time on every text.
+WORD_GROUPS = 3
 
 
 def words_of(text: Column) -> Column:
@@ -38,7 +40,7 @@ def template_pairs(spark: SparkSession, templates: Sequence[tuple[str, str]]) ->
 
 
 def telling_words(pairs: Sequence[str], least: float) -> list[list[str]]:
-    """Groups of words; every passage similar to ``pairs`` has at least one word of each group.
+    """Up to ``WORD_GROUPS`` groups of words; every passage similar to ``pairs`` has at least one word of each group.
 
     Such a passage shares ``least / (2 - least)`` of the pairs or more, so a
     group is complete when fewer pairs than that are without its words. Long
@@ -47,7 +49,7 @@ def telling_words(pairs: Sequence[str], least: float) -> list[list[str]]:
     words = sorted({w for p in pairs for w in p.split(" ")}, key=lambda w: (-len(w), w))
     needed = len(pairs) * least / (2 - least) * (1 - SLACK)
     groups = []
-    while words:
+    while words and len(groups) < WORD_GROUPS:
         group, without = [], [p.split(" ") for p in pairs]
         while words and len(without) >= needed:
             group.append(words.pop(0))
@@ -70,12 +72,32 @@ def may_match(text: Column, known: Sequence[tuple[str, list[str]]], least: float
 
 
 def passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, kind, place, passage): every line, and every paragraph of several lines. ``place`` counts each kind from 1."""
+    """(doc_id, kind, place, passage): the parts of each text that may be a notice. ``place`` counts each kind from 1.
+
+    These are every line, every paragraph of several lines, every sentence
+    that shares a line with others, and the document if it has several
+    paragraphs. Lines without words part paragraphs, so those in comments are
+    found too. Sentences within a line are counted before those that go over
+    several.
+    """
     text = F.regexp_replace(F.col(text_col), r"\r\n?", "\n")
-    paragraphs = F.filter(F.transform(F.split(text, r"\n[\x20\t]*\n\s*"), lambda p, i: F.struct(
-        F.lit("paragraph").alias("kind"), (i + 1).alias("place"), p.alias("passage"))), lambda s: F.instr(F.trim(s.passage), "\n") > 0)
-    lines = F.transform(F.split(text, "\n"), lambda p, i: F.struct(F.lit("line").alias("kind"), (i + 1).alias("place"), p.alias("passage")))
-    return docs.select(F.col(id_col).alias("doc_id"), F.inline(F.concat(lines, paragraphs)))
+    lines, blocks = F.split(text, "\n"), F.split(text, r"\n[^\p{L}\p{N}]*\n")
+
+    def sentences(of: Column) -> Column:
+        parts = F.transform(of, lambda p: F.split(p, r"(?<=[.!?])\s+"))
+        return F.flatten(F.filter(parts, lambda p: F.size(p) > 1))
+
+    def several_lines(p: Column) -> Column:
+        return F.instr(F.trim(p), "\n") > 0
+
+    def placed(kind: str, parts: Column) -> Column:
+        return F.transform(parts, lambda p, i: F.struct(F.lit(kind).alias("kind"), (i + 1).alias("place"), p.alias("passage")))
+
+    return docs.select(F.col(id_col).alias("doc_id"), F.inline(F.concat(
+        placed("line", lines),
+        F.filter(placed("paragraph", blocks), lambda s: several_lines(s.passage)),
+        placed("sentence", F.concat(sentences(lines), F.filter(sentences(blocks), several_lines))),
+        placed("document", F.when(F.size(blocks) > 1, F.array(text)).otherwise(F.array().cast("array<string>"))))))
 
 
 def find_licences(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, least: float = SIMILARITY,
@@ -111,5 +133,5 @@ def find_licences(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
 
 
 def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All licence notices in the documents, with the line or paragraph that holds them."""
+    """All licence notices in the documents, with the passage that holds them."""
     return find_licences(read_documents(spark, tables_dir, "doc_id", "text"))

@@ -284,6 +284,17 @@ def test_licences_just_similar_enough(spark):
     assert got == {(line, name, 0.8) for line, name in zip(lines, ["CC-BY-NC-4.0", "CC-BY-SA-4.0", "MIT"])}
 
 
+def test_licences_within_longer_texts(spark):
+    whole = next(text for name, text in licences.TEMPLATES if name == "MIT" and "\n\n" in text)
+    header = "/*\n * Copyright 2020 Foo Bar\n *\n" + "\n".join(f" * {line}" for line in whole.split("\n")) + "\n */\n\nint main() { return 0; }"
+    texts = [" ".join(whole.split()), whole, header, "It was late. Released under the MIT License. They went home.",
+             "It was late. Released under\nthe MIT License. They went home."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {(r.doc_id, r.kind, r.licence) for r in licences.find_licences(docs).collect()}
+    assert got >= {(0, "line", "MIT"), (1, "document", "MIT"), (2, "paragraph", "MIT"), (2, "document", "MIT"), (3, "sentence", "MIT"),
+                   (4, "sentence", "MIT")}
+
+
 def test_pipeline_stages_keep_columns(spark, small_tables_dir):
     import corpus_pipeline
     from blotter.llm.common import stage
