@@ -311,7 +311,7 @@ def unmatched_keys_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         "not_geocoded": ~no_position & ~geocoded,
         "zip_without_income": geocoded & F.col("income").isNull(),
     }
-    totals = keyed.agg(*[F.sum(F.when(cond, F.col("n")).otherwise(0)).alias(name) for name, cond in checks.items()])
+    totals = keyed.agg(*[F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0)).alias(name) for name, cond in checks.items()])
     return totals.select(F.explode(F.array(*[
         F.struct(F.lit(name).alias("check"), F.col(name).cast("long").alias("rows")) for name in checks
     ])).alias("c")).select("c.*")

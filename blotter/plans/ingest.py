@@ -20,7 +20,9 @@ from blotter.schemas import LOOKUP_SCHEMAS, NEWER_SOURCE, OLDER_SOURCE, REPORT_C
 from blotter.session import work_dir
 from blotter.sources.csv_exports import read_csv_export
 from blotter.sources.feed import parse_feed
-from blotter.sources.tables import read_feed_lines, read_reports, read_table, table_path
+from blotter.sources.inferred_csv import infer_types, read_records
+from blotter.sources.published import path_exists
+from blotter.sources.tables import read_feed_lines, read_reports, read_table, staged, table_path
 
 
 def ingest_csv_exports(spark: SparkSession, exports: dict[str, str], output: str,
@@ -53,6 +55,24 @@ def ingest_lookup_exports(spark: SparkSession, exports: dict[str, str], output:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), read)
 
 
+def ingest_csv_inferred(spark: SparkSession, paths: str | list[str], output: str, mode: str = "errorifexists", multi_line: bool = False) -> DataFrame:
+    """Turn headed CSV files of one layout, but unknown types, into the Parquet dataset ``output``.
+
+    Each column gets the narrowest type that fits its values in all files; see
+    ``blotter.sources.inferred_csv``. Returns one row for each column with that type and the number of files
+    in which it is a number or text, so that conflicts show. An existing target is
+    only replaced with ``mode='overwrite'``, and otherwise found before anything is read.
+    """
+    if mode == "errorifexists" and path_exists(spark, output):
+        raise FileExistsError(f"{output} already exists")
+    records = read_records(spark, paths, multi_line)
+    types = staged(infer_types(records), "csv-types")
+    merged = {r.position: r.type for r in types.collect()}
+    typed = [F.col(c).cast(merged[k]).alias(name) for k, (c, name) in enumerate(zip(records.columns, records.names), 1)]
+    records.rows.select(*typed).write.mode(mode).parquet(output)
+    return types
+
+
 def write_incidents_by_month(spark: SparkSession, tables_dir: str, output: str | None = None,
                              partitions: int | None = None) -> DataFrame:
     """Write all reports as Parquet partitioned by occurrence year and month, then read it back.
@@ -96,9 +116,9 @@ def merge_current_reports(spark: SparkSession, tables_dir: str, output: str | No
     return spark.read.parquet(path).select(*REPORT_COLUMNS)
 
 
-def latest_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def latest_feed_rows(lines: DataFrame) -> DataFrame:
     """One parsed feed row per report number: latest arrival, then highest file name, then line."""
-    feed = parse_feed(read_feed_lines(spark, tables_dir), keep=["loaded_at", "file_name", "line_no"])
+    feed = parse_feed(lines, keep=["loaded_at", "file_name", "line_no"])
     feed = feed.where(F.col("dr_no").isNotNull())
     latest = latest_per_key(feed, "dr_no", ["loaded_at", "file_name", "line_no"])
     return latest.select(*REPORT_COLUMNS)
@@ -107,7 +127,7 @@ def latest_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_feed_into_current(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Upsert the parsed feed into the current report table (feed copies win) and read it back."""
     path = output or work_dir(spark, "current-with-feed")
-    merged = upsert(current_table(spark, tables_dir), latest_feed_rows(spark, tables_dir), "dr_no")
+    merged = upsert(current_table(spark, tables_dir), latest_feed_rows(read_feed_lines(spark, tables_dir)), "dr_no")
     merged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(*REPORT_COLUMNS)
 

@@ -47,9 +47,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     )
 
 
+def unique_name() -> str:
+    return uuid.uuid4().hex[:12]
+
+
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, inside the shared checkpoint folder."""
-    return f"{checkpoint_dir(spark)}/blotter-{job}-{uuid.uuid4().hex[:12]}"
+    return f"{checkpoint_dir(spark)}/blotter-{job}-{unique_name()}"
 
 
 def ensure_checkpointing(spark: SparkSession) -> None:

@@ -1,16 +1,15 @@
 """Raw CSV feed lines: classifying and parsing them into typed report rows.
 
 A feed file arrives as lines (file name, 1-based line number, text, arrival
-time). Its first line is the header; a later line equal to it is a repeated
+time). Its line with the lowest number is the header; a later line equal to it is a repeated
 header, a line of only white space is blank, and the rest are split as CSV
 (comma separated, ``"`` quoting, doubled quotes inside quotes). A line that
 does not give exactly 28 fields is malformed. Data fields follow the export's
 column order; an empty field is NULL, integers may carry leading zeros, and a
 number that does not read is NULL while text stays as written.
 
-Everything runs as DataFrame expressions. Where lines are numbered, a filter on
-the number that reaches the scan finds the headers, and the join brings one small row for
-each file. Fields and their count come from ``from_csv``.
+Everything runs as DataFrame expressions. An aggregation that keeps one line for each file in
+every task finds the headers. Fields and their count come from ``from_csv``.
 """
 
 from __future__ import annotations
@@ -57,15 +56,10 @@ def read_text_feed(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 def classify_lines(lines: DataFrame, order: str = "line_no") -> DataFrame:
     """``lines`` with a ``kind`` column: header, repeated_header, blank, data or malformed.
 
-    A file's header is its line 1. Lines without numbers of their own are
-    ordered by another column, ``order``, and the first is the header.
+    A file's header is its line with the lowest ``order``, whatever number that is.
     """
-    if order == "line_no":
-        first = lines.where("line_no = 1").groupBy("file_name").agg(
-            F.min(order).alias("_first_no"), F.min("line").alias("_first_line"))
-    else:
-        first = lines.where(F.col(order).isNotNull()).groupBy("file_name").agg(
-            F.min(order).alias("_first_no"), F.min_by("line", order).alias("_first_line"))
+    first = lines.where(F.col(order).isNotNull()).groupBy("file_name").agg(
+        F.min(order).alias("_first_no"), F.min_by("line", order).alias("_first_line"))
     joined = lines.join(first, "file_name", "left")
     kind = (
         F.when(F.col(order) == F.col("_first_no"), "header")

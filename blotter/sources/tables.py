@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.schemas import NEWER_SOURCE, OLDER_SOURCE, SOURCES
+from blotter.session import work_dir
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -67,3 +68,10 @@ def read_zip_incomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "crime_feed_lines", ["file_name", "line_no", "line", "loaded_at"])
+
+
+def staged(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to the shared folder and read again, for results that are used several times or must outlive their input."""
+    path = f"{work_dir(df.sparkSession, job)}/table.parquet"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

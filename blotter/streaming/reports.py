@@ -7,8 +7,8 @@ resumes where it stopped: files already processed are skipped and state is
 restored, so nothing is lost or counted twice. Stop it at any point, restart
 it, and the final table is the same.
 
-Aggregates run in complete mode into a small result table that each
-micro-batch overwrites as a whole (the state holds one row per group). Row
+Aggregates run in complete mode, and each micro-batch publishes a small result
+table as a whole (the state holds one row per group), so readers never find half of one. Row
 outputs use the file sink, whose commit log makes appends exactly-once.
 """
 
@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from blotter.functions.dates import month_text, report_date, year_text
 from blotter.plans.stations import firearm_rows, summarise_by_division, with_station_distance
 from blotter.schemas import REPORT_COLUMNS, REPORT_SCHEMA
+from blotter.sources.published import publish, read_published
 
 #: Files a micro-batch takes at most, which bounds how much is done again after a failure.
 FILES_PER_TRIGGER = 1_000
@@ -34,9 +35,9 @@ def report_stream(spark: SparkSession, incoming: str, files_per_trigger: int = F
     )
 
 
-def _overwrite_table(path: str):
+def _publish_batch(table: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        publish(batch, table)
     return write
 
 
@@ -55,7 +56,7 @@ def run_monthly_counts(spark: SparkSession, incoming: str, output: str, checkpoi
         year_text("d").alias("year"), month_text("d").alias("month")).agg(F.count("*").alias("incidents"))
     query = (
         counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-        .foreachBatch(_overwrite_table(output)).trigger(availableNow=True).start()
+        .foreachBatch(_publish_batch(output)).trigger(availableNow=True).start()
     )
     _run(query)
 
@@ -70,7 +71,7 @@ def run_division_distance(spark: SparkSession, incoming: str, stations: DataFram
     summary = summarise_by_division(with_station_distance(rows, stations))
     query = (
         summary.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-        .foreachBatch(_overwrite_table(output)).trigger(availableNow=True).start()
+        .foreachBatch(_publish_batch(output)).trigger(availableNow=True).start()
     )
     _run(query)
 
@@ -90,8 +91,9 @@ def run_dedupe_reports(spark: SparkSession, incoming: str, output: str, checkpoi
     _run(query)
 
 
-def read_table(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output)
+def read_result(spark: SparkSession, output: str) -> DataFrame:
+    """The latest counts or distances that a job has published."""
+    return read_published(spark, output)
 
 
 def read_deduped(spark: SparkSession, output: str) -> DataFrame:
