@@ -127,3 +127,8 @@ def age_band(age: Column | str) -> Column:
         .when(age < 65, "45_64")
         .otherwise("65_plus")
     )
+
+
+def element_of(text: Column | str, separator: str, place: int) -> Column:
+    """The part at ``place``, from 0, of a text cut at each ``separator``; NULL where it has fewer parts."""
+    return F.get(F.split(_col(text), "\\Q" + separator + "\\E"), place)

@@ -113,3 +113,19 @@ def positions_within(points: DataFrame, km: float) -> DataFrame:
                            *_cell(F.lit(1)))
     close = _straight([F.col(a) for a in AXES], [F.col(f"n{a}") for a in AXES]) <= km
     return beside.join(others, [f"u{a}" for a in AXES]).where(close).select("lat", "lon", "near_lat", "near_lon")
+
+
+def sites_within(points: DataFrame, sites: DataFrame, km: float) -> DataFrame:
+    """(lat, lon, reach, site, distance_km): every point with each of the ``sites`` nearer than its own ``reach``, ``km`` at most.
+
+    ``points`` has different positions (lat, lon) and their ``reach`` in km; sites are as for ``nearest_sites``. Each
+    site is looked up from its cell and those beside it, and geodesics are only
+    worked out where the straight distance is short enough.
+    """
+    others = [F.col(f"s{a}") for a in AXES]
+    known = _placed(sites.where("site_lat is not null and site_lon is not null"), "site_lat", "site_lon", km).withColumn("by", _around()).select(
+        *_cell(F.lit(1), "by"), *[F.col(a).alias(f"s{a}") for a in AXES], "site", "site_lat", "site_lon")
+    placed = _placed(points, "lat", "lon", km).select("lat", "lon", "reach", *AXES, *_cell(F.lit(1)))
+    near = placed.join(known, [f"u{a}" for a in AXES]).where(_straight([F.col(a) for a in AXES], others) < F.col("reach"))
+    measured = with_geodesic_km(near.select("lat", "lon", "reach", "site", "site_lat", "site_lon"), "lat", "lon", "site_lat", "site_lon")
+    return measured.where("distance_km < reach").select("lat", "lon", "reach", "site", "distance_km")

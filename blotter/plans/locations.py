@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.codes import has_position, is_firearm, normalise_text
+from blotter.functions.codes import element_of, has_position, is_firearm, normalise_text
 from blotter.functions.dates import day_index, report_date
 from blotter.operators.graph import connected_components
 from blotter.operators.nearest import positions_within
@@ -27,6 +27,7 @@ BURST_GAP_DAYS = 2
 BURST_MIN = 5
 DISTINCT_RSD = 0.01
 NEAR_REPEAT_KM = 0.2
+HOUSE_NUMBER = "^[0-9]{1,18}$"
 NEAR_REPEAT_DAYS = 14
 
 
@@ -44,6 +45,33 @@ SELECT location, incidents, rank FROM r WHERE rank <= 100
 """
 
 
+def incidents_by_street_block(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents per street and hundred-block, to plan patrols by block instead of by single address.
+
+    The first word of a normalised address is its house number if it has only
+    digits; the rest is the street. Addresses without one, as at intersections, are
+    all street and have no block.
+    """
+    address = normalise_text("location")
+    counts = read_reports(spark, tables_dir, ["location"]).groupBy(address.alias("address")).agg(F.count("*").alias("n"))
+    first = element_of("address", " ", 0)
+    number = F.when(first.rlike(HOUSE_NUMBER), first.cast("long"))
+    street = F.when(number.isNull(), F.col("address")).otherwise(F.substring("address", F.length(first) + 2, F.length("address")))
+    blocks = counts.select(F.when(street != "", street).alias("street"), (number - number % 100).alias("block"), "n")
+    return blocks.groupBy("street", "block").agg(F.sum("n").alias("incidents"))
+
+
+INCIDENTS_BY_STREET_BLOCK_SQL = r"""
+WITH a AS (
+    SELECT upper(trim(regexp_replace(location, '\s+', ' ', 'g'))) AS address
+    FROM (SELECT location FROM crimes_2010_2019 UNION ALL SELECT location FROM crimes_2020_on)),
+b AS (SELECT address, CAST(NULLIF(regexp_extract(address, '^([0-9]{1,18})( |$)', 1), '') AS BIGINT) AS number FROM a)
+SELECT NULLIF(CASE WHEN number IS NULL THEN address ELSE trim(regexp_replace(address, '^[0-9]+ ?', '')) END, '') AS street,
+       number // 100 * 100 AS block, count(*) AS incidents
+FROM b GROUP BY 1, 2
+"""
+
+
 def repeat_location_incidents(spark: SparkSession, tables_dir: str, span_days: int = REPEAT_SPAN_DAYS,
                               minimum: int = REPEAT_MIN) -> DataFrame:
     """Addresses with at least ``minimum`` incidents inside some ``span_days``-day span.

@@ -11,7 +11,7 @@ from blotter.operators.merge import upsert
 from blotter.operators.ranking import top_n_per_group
 from blotter.plans import duckdb_sql as q
 from blotter.schemas import NEWER_SOURCE, OLDER_SOURCE
-from blotter.sources.tables import read_reports
+from blotter.sources.tables import read_reports, staged
 
 TOP_CRIME_TYPES = 5
 MIN_PAIR_REPORTS = 10
@@ -151,6 +151,40 @@ def current_reports(spark: SparkSession, tables_dir: str, columns: list[str]) ->
     return upsert(older, newer, "dr_no")
 
 
+def four_week_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current reports per area and offence in the last four weeks and the year to date, beside the periods before.
+
+    Periods end on the latest day that any report occurred. The previous year to date
+    ends on the same day one year earlier, on 28 February for a leap day. Reports are
+    counted per day first, and that small table gives both the latest day and the periods.
+    """
+    daily = staged(current_reports(spark, tables_dir, ["area", "crm_cd", "date_occ"]).groupBy(
+        "area", "crm_cd", report_date("date_occ").alias("day")).agg(F.count("*").alias("n")).where("day IS NOT NULL"), "daily-offences")
+    last = daily.agg(F.max("day")).scalar()
+    periods = {
+        "last_28_days": (F.date_sub(last, 27), last), "previous_28_days": (F.date_sub(last, 55), F.date_sub(last, 28)),
+        "year_to_date": (F.trunc(last, "year"), last), "previous_year_to_date": (F.trunc(F.add_months(last, -12), "year"), F.add_months(last, -12)),
+    }
+    counted = daily.groupBy("area", "crm_cd").agg(*[
+        F.coalesce(F.sum(F.when(F.col("day").between(start, end), F.col("n"))), F.lit(0)).alias(name) for name, (start, end) in periods.items()])
+    return counted.where(F.greatest(*periods) > 0)
+
+
+FOUR_WEEK_REPORT_SQL = f"""
+WITH c AS (
+    SELECT DISTINCT dr_no, area, crm_cd, date_occ FROM crimes_2020_on
+    UNION ALL SELECT DISTINCT dr_no, area, crm_cd, date_occ FROM crimes_2010_2019 WHERE dr_no NOT IN (SELECT dr_no FROM crimes_2020_on)),
+d AS (SELECT area, crm_cd, {q.report_date('date_occ')} AS day FROM c),
+t AS (SELECT max(day) AS last, CAST(max(day) - INTERVAL 1 YEAR AS DATE) AS year_ago FROM d),
+n AS (
+    SELECT area, crm_cd, count(*) FILTER (day > last - 28) AS last_28_days, count(*) FILTER (day > last - 56 AND day <= last - 28) AS previous_28_days,
+           count(*) FILTER (year(day) = year(last)) AS year_to_date,
+           count(*) FILTER (year(day) = year(year_ago) AND day <= year_ago) AS previous_year_to_date
+    FROM d, t WHERE day IS NOT NULL GROUP BY 1, 2)
+SELECT * FROM n WHERE last_28_days + previous_28_days + year_to_date + previous_year_to_date > 0
+"""
+
+
 def clearance_rate_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of current reports cleared (and cleared by arrest), per area and offence class."""
     df = current_reports(spark, tables_dir, ["area", "part_1_2", "status"])

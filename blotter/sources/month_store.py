@@ -1,8 +1,8 @@
-"""Reports stored by month of occurrence, where a change rewrites only the months that it touches.
+"""Rows stored by month, where a change rewrites only the months that it touches.
 
 Each write puts the months it changes into a folder of its own. A small published
 table names the folder of every month. Publishing its next version
-switches all changed months at once: readers see the reports before the change or after it, files of
+switches all changed months at once: readers see the rows before the change or after it, files of
 other months stay where they are, and a write that fails leaves no trace in what is read.
 """
 
@@ -17,7 +17,7 @@ from blotter.schemas import REPORT_SCHEMA
 from blotter.session import unique_name
 from blotter.sources.published import publish, read_published, subfolders, versions
 
-#: Months that reports are stored by. Undated reports have neither year nor month.
+#: A year and month; undated rows have neither.
 Month = tuple[int | None, int | None]
 MONTH_SCHEMA = T.StructType([T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType())])
 STORED_SCHEMA = T.StructType([*REPORT_SCHEMA.fields, *MONTH_SCHEMA.fields])
@@ -29,16 +29,16 @@ def with_month(reports: DataFrame) -> DataFrame:
 
 
 def month_folders(spark: SparkSession, store: str) -> dict[Month, str]:
-    """Where each month's reports lie; one entry for each month that has any."""
+    """Where each month's rows lie; one entry for each month that has any."""
     if not versions(spark, f"{store}/months"):
         return {}
     return {(r.year, r.month): r.folder for r in read_published(spark, f"{store}/months").collect()}
 
 
-def read_months(spark: SparkSession, store: str, months: set[Month] | None = None) -> DataFrame:
-    """Stored reports with their year and month, of all months or only of ``months``; other months' files are not opened."""
+def read_months(spark: SparkSession, store: str, months: set[Month] | None = None, schema: T.StructType = STORED_SCHEMA) -> DataFrame:
+    """Stored rows with their year and month, of all months or only of ``months``; other months' files are not opened."""
     folders = [f"{store}/{f}" for m, f in month_folders(spark, store).items() if months is None or m in months]
-    return spark.read.schema(STORED_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], STORED_SCHEMA)
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def in_months(months: set[Month]) -> Column:
@@ -53,17 +53,17 @@ def _month_of(folder: str) -> Month:
     return (int(year), int(month)) if dash else (None, None)
 
 
-def write_months(reports: DataFrame, store: str, months: set[Month] | None = None) -> None:
-    """Makes ``reports`` (with year and month) all that is stored of ``months``, or of all months.
+def write_months(rows: DataFrame, store: str, months: set[Month] | None = None, order: str = "dr_no") -> None:
+    """Makes ``rows`` (with year and month) all that is stored of ``months``, or of all months.
 
-    Rows are range-partitioned by month and report number, so a month with a third of
-    all reports is written by many tasks and a small one is one file.
+    Rows are range-partitioned by month and ``order``, so a month with a third of
+    them is written by many tasks and a small one is one file or two.
     """
-    spark, run = reports.sparkSession, f"data/{unique_name()}"
+    spark, run = rows.sparkSession, f"data/{unique_name()}"
     folder = F.when(F.col("year").isNull(), "undated").otherwise(F.format_string("%04d-%02d", "year", "month"))
-    ranged = reports.select(*STORED_SCHEMA.names, folder.alias("of")).repartitionByRange("of", "dr_no")
+    ranged = rows.withColumn("of", folder).repartitionByRange("of", order)
     ranged.write.partitionBy("of").parquet(f"{store}/{run}")
     new = {_month_of(name): f"{run}/{name}" for name in subfolders(spark, f"{store}/{run}") if name.startswith("of=")}
     kept = {} if months is None else {m: f for m, f in month_folders(spark, store).items() if m not in months}
-    rows = [(*m, f) for m, f in (kept | new).items()]
-    publish(spark.createDataFrame(rows, "year int, month int, folder string").coalesce(1), f"{store}/months")
+    folders = [(*m, f) for m, f in (kept | new).items()]
+    publish(spark.createDataFrame(folders, "year int, month int, folder string").coalesce(1), f"{store}/months")
