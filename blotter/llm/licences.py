@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import groupby
 from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,9 @@ SIMILARITY = 0.8
 SLACK = 1e-9
 #: Groups of words that are looked for before the comparison. More of them would let fewer texts through, but cost time on every text.
 WORD_GROUPS = 3
+LETTER = r"[\p{L}\p{N}]"
+#: Words that most texts have, so that looking for them tells little.
+EVERYDAY = {"all", "and", "any", "by", "can", "for", "from", "in", "into", "is", "may", "not", "of", "one", "or", "that", "the", "this", "to", "under", "with", "without"}
 
 
 def words_of(text: Column) -> Column:
@@ -59,15 +63,39 @@ def telling_words(pairs: Sequence[str], least: float) -> list[list[str]]:
     return groups
 
 
+def any_word(words: Iterable[str]) -> str:
+    """Pattern that finds any of ``words`` as a whole word; 'sa' isn't found in 'said'. Words with the same first letter are tried together."""
+    starts = (f"{letter}(?:{'|'.join(w[1:] for w in same)})" for letter, same in groupby(sorted(set(words)), lambda w: w[0]))
+    return rf"(?<!{LETTER})(?:{'|'.join(starts)})(?!{LETTER})"
+
+
+def rarest(groups: Sequence[list[str]]) -> list[str]:
+    """The group with the fewest everyday words, then the fewest words."""
+    return min(groups, key=lambda g: (sum(w in EVERYDAY for w in g), len(g)))
+
+
 def may_match(text: Column, known: Sequence[tuple[str, list[str]]], least: float) -> Column:
-    """Whether ``text`` has the words that a match with any of the licence texts needs."""
-    groups = [telling_words(pairs, least) for _, pairs in known]
+    """Whether ``text`` has the words that a match with any of the licence texts needs.
+
+    One pattern with the rarest group of every licence text goes over all texts. Only those with a word of it are
+    searched for all words that count.
+    """
+    groups = [found for _, pairs in known if (found := telling_words(pairs, least))]
+    if len(groups) < len(known):
+        return F.lit(True)
+    if not groups:
+        return F.lit(False)
+
+    every = F.lit(any_word(w for needed in groups for group in needed for w in group))
+
+    def has_groups(present: Column) -> Column:
+        return reduce(or_, [reduce(and_, [F.arrays_overlap(present, F.lit(group)) for group in needed]) for needed in groups])
 
     def has_words(lower: Column) -> Column:
-        has = {word: F.contains(lower, F.lit(word)) for needed in groups for group in needed for word in group}
-        return reduce(or_, [reduce(and_, [reduce(or_, [has[w] for w in group]) for group in needed]) for needed in groups], F.lit(False))
+        present = F.array_distinct(F.regexp_extract_all(lower, every, F.lit(0)))
+        return lower.rlike(any_word(w for needed in groups for w in rarest(needed))) & F.exists(F.array(present), has_groups)
 
-    # The lambda keeps Spark from lowering the text again for each word.
+    # Arrays of one element and lambdas, so that Spark lowers and searches each text once.
     return F.exists(F.array(F.lower(text)), has_words)
 
 
@@ -115,20 +143,21 @@ def find_licences(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
     """
     known = template_pairs(docs.sparkSession, templates) if templates else []
     reach = (2 - least) / least * (1 + SLACK)
-    sizes = [len(pairs) for _, pairs in known] or [0]
     hopeful = docs.where(may_match(F.col(text_col), known, least))
-    found = passages(hopeful, id_col, text_col).where(may_match(F.col("passage"), known, least)).withColumn(
-        "words", words_of(F.col("passage")))
-    # A passage has a pair fewer than words at most, and fewer than different words at least.
-    sized = found.where((F.size("words") > min(sizes) / reach) & (F.size(F.array_distinct("words")) - 1 <= max(sizes) * reach))
-    n = F.size("pairs")
-    best = F.lit(None).cast("struct<similarity:double,rank:int,licence:string>")
-    for i, (licence, pairs) in enumerate(known):
-        shared = F.size(F.array_intersect("pairs", F.lit(pairs)))
-        near = (n <= len(pairs) * reach) & (n * reach >= len(pairs))
-        best = F.greatest(best, F.when(near, F.struct(
-            (2 * shared / (n + len(pairs))).alias("similarity"), F.lit(-i).alias("rank"), F.lit(licence).alias("licence"))))
-    return sized.withColumn("pairs", word_pairs(F.col("words"))).withColumn("best", best).where(F.col("best.similarity") >= least).select(
+
+    def closest(own: Column) -> Column:
+        n, best = F.size(own), F.lit(None).cast("struct<similarity:double,rank:int,licence:string>")
+        for i, (licence, pairs) in enumerate(known):
+            near = (n <= len(pairs) * reach) & (n * reach >= len(pairs))
+            best = F.greatest(best, F.when(near, F.struct(
+                (2 * F.size(F.array_intersect(own, F.lit(pairs))) / (n + len(pairs))).alias("similarity"), F.lit(-i).alias("rank"),
+                F.lit(licence).alias("licence"))))
+        return best
+
+    # As in may_match, so that each passage is cut into words once.
+    best = F.transform(F.transform(F.array(words_of(F.col("passage"))), word_pairs), closest)
+    found = passages(hopeful, id_col, text_col).where(may_match(F.col("passage"), known, least))
+    return found.select("*", F.explode(F.filter(best, lambda b: b["similarity"] >= least)).alias("best")).select(
         "doc_id", "kind", "place", "best.licence", "best.similarity", "passage")
 
 
