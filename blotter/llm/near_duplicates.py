@@ -11,7 +11,7 @@ candidates.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -27,7 +27,10 @@ BITS = 64
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 HASH_SEED = 42
-PARTS = 3
+#: Numbers of parts that are tried. Fewer and wider parts take more probes, but each meets fewer candidates among many fingerprints.
+PARTS = (2, 3, 4)
+#: Fingerprints on which the cost of each number of parts is estimated.
+COST_ROWS = 2_000
 #: What a probe costs beside a candidate that it finds: it is sent over the network and joined.
 PROBE_COST = 1.0
 
@@ -70,8 +73,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, id_col: st
     return rows.mapInArrow(hashed, ", ".join(["doc_id long, fp long", *(f"{c} string" for c in others)]))
 
 
-def bit_parts(fps: DataFrame, parts: int = PARTS) -> list[list[int]]:
-    """The 64 bits in ``parts`` groups of like size, correlated bits together.
+def bit_relations(fps: DataFrame) -> np.ndarray:
+    """How strongly each two of the 64 bits are correlated.
 
     How often two bits are both set is counted over all fingerprints, in each
     task first, so 2,080 sums come to the driver whatever the input.
@@ -97,6 +100,11 @@ def bit_parts(fps: DataFrame, parts: int = PARTS) -> list[list[int]]:
     spread = np.sqrt(np.maximum(share * (1 - share), 1e-9))
     related = np.abs((both - np.outer(share, share)) / np.outer(spread, spread))
     np.fill_diagonal(related, 0)
+    return related
+
+
+def bit_parts(related: np.ndarray, parts: int) -> list[list[int]]:
+    """The 64 bits in ``parts`` groups of like size, correlated bits together."""
     free, groups = set(range(BITS)), []
     for part in range(parts):
         width = BITS // parts + (part < BITS % parts)
@@ -122,7 +130,7 @@ def _masks(width: int, flips: int) -> np.ndarray:
 def value_shares(fps: DataFrame, groups: list[list[int]], max_distance: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each half of each part, the share of fingerprints at distance 0, 1, ... from every value.
 
-    The halves have at most 2**11 values each for three parts, so the counts
+    The halves have at most 2**16 values each for two parts, so the counts
     that come to the driver don't grow with the input.
     """
     halves = [half for g in groups for half in (g[:len(g) // 2], g[len(g) // 2:])]
@@ -173,16 +181,55 @@ def allocate_thresholds(cost: np.ndarray, total: int) -> np.ndarray:
     return thresholds
 
 
-def similar_pairs(fps: DataFrame, max_distance: int = MAX_DISTANCE, parts: int = PARTS) -> DataFrame:
+class Probes:
+    """The parts of a fingerprint, and what it costs to look for others near it in each."""
+
+    def __init__(self, groups: list[list[int]], shares: list[tuple[np.ndarray, np.ndarray]], rows: int, max_distance: int):
+        self.groups, self.shares, self.rows, self.max_distance = groups, shares, rows, max_distance
+        self.masks = [[_masks(len(g), d) for d in range(max_distance - len(groups) + 2)] for g in groups]
+
+    def values(self, fp: np.ndarray) -> list[np.ndarray]:
+        bits = _bits(fp)
+        return [_packed(bits, g) for g in self.groups]
+
+    def costs(self, values: list[np.ndarray]) -> np.ndarray:
+        """Cost for each fingerprint and part of the thresholds from -1 up."""
+        cost = np.zeros((len(values[0]), len(self.groups), len(self.masks[0]) + 1))
+        for p, (g, (low, high)) in enumerate(zip(self.groups, self.shares)):
+            cut = len(g) // 2
+            a, b = low[:, values[p] & ((1 << cut) - 1)], high[:, values[p] >> cut]
+            for d, masks in enumerate(self.masks[p]):
+                at = sum(a[i] * b[d - i] for i in range(d + 1)) * self.rows + PROBE_COST * len(masks)
+                cost[:, p, d + 1] = cost[:, p, d] + at
+        return cost
+
+    def thresholds(self, values: list[np.ndarray]) -> tuple[np.ndarray, float]:
+        """The cheapest thresholds for each fingerprint, and what they cost on average."""
+        cost = self.costs(values)
+        chosen = allocate_thresholds(cost, self.max_distance - len(self.groups) + 1)
+        return chosen, float(np.take_along_axis(cost, chosen[:, :, None] + 1, axis=2).sum() / max(len(chosen), 1))
+
+
+def cheapest_probes(fps: DataFrame, max_distance: int, parts: Sequence[int] = PARTS) -> Probes:
+    """The number of parts that costs least on a sample of fingerprints. It changes how pairs are found, but not which."""
+    related, rows = bit_relations(fps), fps.count()
+    sample = fps.select("fp").where(F.pmod(F.xxhash64("fp"), F.lit(max(1, rows // COST_ROWS))) == 0).toArrow()["fp"].to_numpy()
+    tried = []
+    for n in parts:
+        if n <= max_distance + 1:
+            groups = bit_parts(related, n)
+            probes = Probes(groups, value_shares(fps, groups, max_distance - n + 1), rows, max_distance)
+            tried.append((probes.thresholds(probes.values(sample))[1], n, probes))
+    return min(tried)[2]
+
+
+def similar_pairs(fps: DataFrame, max_distance: int = MAX_DISTANCE, parts: Sequence[int] = PARTS) -> DataFrame:
     """(src, dst): all pairs of different fingerprints within ``max_distance`` bits, each at least once.
 
-    ``fps`` has distinct fingerprints (fp).
+    ``fps`` has distinct fingerprints (fp). One of the numbers of ``parts`` must be at most ``max_distance`` + 1.
     """
     bound_batches(fps.sparkSession)
-    groups = bit_parts(fps, parts)
-    shares = value_shares(fps, groups, max_distance)
-    rows = fps.count()
-    masks = [[_masks(len(g), d) for d in range(max_distance + 1)] for g in groups]
+    probes = cheapest_probes(fps, max_distance, parts)
 
     def keys(part: int, values: np.ndarray) -> np.ndarray:
         return (np.int64(part) << 40) | values
@@ -193,37 +240,30 @@ def similar_pairs(fps: DataFrame, max_distance: int = MAX_DISTANCE, parts: int =
     def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             fp = batch["fp"].to_numpy()
-            yield batch_of([(keys(p, _packed(_bits(fp), g)), fp) for p, g in enumerate(groups)])
+            yield batch_of([(keys(p, v), fp) for p, v in enumerate(probes.values(fp))])
 
     def probing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             fp = batch["fp"].to_numpy()
-            bits = _bits(fp)
-            values = [_packed(bits, g) for g in groups]
-            cost = np.zeros((len(fp), len(groups), max_distance + 2))
-            for p, (g, (low, high)) in enumerate(zip(groups, shares)):
-                cut = len(g) // 2
-                a, b = low[:, values[p] & ((1 << cut) - 1)], high[:, values[p] >> cut]
-                for d in range(max_distance + 1):
-                    at = sum(a[i] * b[d - i] for i in range(d + 1)) * rows + PROBE_COST * len(masks[p][d])
-                    cost[:, p, d + 1] = cost[:, p, d] + at
-            thresholds = allocate_thresholds(cost, max_distance - len(groups) + 1)
+            values = probes.values(fp)
+            thresholds, _ = probes.thresholds(values)
             found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
-            for p in range(len(groups)):
-                for d in range(max_distance + 1):
+            for p, masks in enumerate(probes.masks):
+                for d, flips in enumerate(masks):
                     near = thresholds[:, p] >= d
-                    found.append((keys(p, values[p][near, None] ^ masks[p][d]).ravel(), np.repeat(fp[near], len(masks[p][d]))))
+                    found.append((keys(p, values[p][near, None] ^ flips).ravel(), np.repeat(fp[near], len(flips))))
             yield batch_of(found)
 
     index = fps.select("fp").mapInArrow(indexed, "key long, fp long").toDF("key", "dst")
-    probes = fps.select("fp").mapInArrow(probing, "key long, fp long").toDF("key", "src")
+    around = fps.select("fp").mapInArrow(probing, "key long, fp long").toDF("key", "src")
     near = (F.col("src") < F.col("dst")) & (F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))) <= max_distance)
-    return probes.join(index, "key").where(near).select("src", "dst")
+    return around.join(index, "key").where(near).select("src", "dst")
 
 
 def _rooted(firsts: DataFrame, max_distance: int) -> DataFrame:
     """(fp, root, first): the distinct fingerprints of ``firsts``, with one fingerprint that stands for their component."""
-    linked = connected_components(similar_pairs(firsts.select("fp"), max_distance)).toDF("fp", "root")
+    pairs = stage(similar_pairs(firsts.select("fp"), max_distance), "simhash-pairs")  # read more than once
+    linked = connected_components(pairs).toDF("fp", "root")
     return firsts.join(linked, "fp", "left").select("fp", F.coalesce("root", "fp").alias("root"), "first")
 
 
