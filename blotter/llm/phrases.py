@@ -34,7 +34,7 @@ PART_SUFFIXES = 1 << 20
 #: Bound on the prefixes of each length that are lengthened, 8 bytes each. Parts grow beyond it, at 10**12 words.
 MAX_LENGTHENED = 1 << 20
 #: Bytes of text counted at once in a task.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
 NO_LANG = "und"
 PIECE_ENDS = r"[.,;:!?\n-\r]"
 COUNTS = pa.schema([("lang", pa.string()), ("n1", pa.int64()), ("n2", pa.int64()), ("n3", pa.int64()), ("f", pa.int64())])
