@@ -96,7 +96,7 @@ def _matrix(column: pa.ChunkedArray, rows: int) -> np.ndarray:
 def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` vectors with the highest inner product for each query, all if fewer.
 
-    Both tables have (vec_id, v), ``v`` an array of whole numbers. Ties go to
+    Both tables have (vec_id, v), each id once, and ``v`` an array of whole numbers; scores are exact below 2**53. Ties go to
     the smaller id. A vector isn't compared with itself, told by its id, nor
     with vectors of another length.
 
@@ -135,10 +135,14 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
 
 
 def whole_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", scale: int = SCALE) -> DataFrame:
-    """(vec_id, v): each component x as floor(scale * x). Vectors that are NULL or hold NULL, NaN or infinity are left out."""
+    """(vec_id, v): each component x as floor(scale * x), one row for each id.
+
+    Vectors that are NULL or hold NULL, NaN or infinity are left out. Of rows that share an id, the one with the
+    smallest vector counts, compared component by component.
+    """
     sound = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return rows.where(F.col(id_col).isNotNull() & F.col(vector_col).isNotNull() & sound).select(
-        F.col(id_col).cast("long").alias("vec_id"), F.transform(vector_col, lambda x: F.floor(x.cast("double") * scale)).alias("v"))
+    return rows.where(F.col(id_col).isNotNull() & F.col(vector_col).isNotNull() & sound).groupBy(F.col(id_col).cast("long").alias("vec_id")).agg(
+        F.min(F.transform(vector_col, lambda x: F.floor(x.cast("double") * scale))).alias("v"))
 
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
