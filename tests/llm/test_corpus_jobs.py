@@ -195,6 +195,7 @@ def test_search_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "LEAF_ROWS", 8)
     pick = np.random.default_rng(2)
     data = [(i, [float(x) for x in pick.integers(-3, 4, 4) / 2]) for i in range(400)] + [(400, None), (401, [1.0, None, 0.0, 0.0]), (402, [float("nan")] * 4)]
+    data += data[:60] + [(k, [9.0] * 4) for k in range(0, 400, 40)]  # repeated rows, and ids with a second, larger vector
     vectors = vector_search.whole_vectors(spark.createDataFrame(data, "vec_id long, embedding array<float>"))
     got = vector_search.top_inner_products(vectors, vectors.where("vec_id % 20 = 0"), 7).collect()
     ids, v = np.arange(400), np.floor(np.array([x for _, x in data[:400]]) * 64).astype(int)
@@ -247,13 +248,14 @@ def test_near_copies_go_by_text_where_ids_are_unclear(unclear_ids):
     assert len(want) == 8 and Counter(got) == Counter(want)
 
 
-def test_pairs_within_distance_are_all_found(spark):
+@pytest.mark.parametrize("parts", [(2,), (3,), (4,), (5,), near_duplicates.PARTS])
+def test_pairs_within_distance_are_all_found(spark, parts):
     pick = random.Random(4)
     prints = {pick.getrandbits(64) for _ in range(60)}
     for p in list(prints):
         prints |= {p ^ sum(1 << b for b in pick.sample(range(64), n)) for n in (1, 3, 4, 5)}
     signed = [p - (1 << 64) if p >> 63 else p for p in prints]
-    got = near_duplicates.similar_pairs(spark.createDataFrame([(p,) for p in signed], "fp long")).collect()
+    got = near_duplicates.similar_pairs(spark.createDataFrame([(p,) for p in signed], "fp long"), parts=parts).collect()
     want = {(a, b) for a in signed for b in signed if a < b and ((a ^ b) % 2**64).bit_count() <= 4}
     assert {tuple(r) for r in got} == want
 
@@ -277,6 +279,30 @@ def test_licence_notices(spark, no_docs):
     assert licences.find_licences(no_docs).count() == 0
 
 
+def _passages(text: str) -> set[tuple[str, str]]:
+    """Every part of ``text`` that is compared with licences, with its kind."""
+    lines, blocks = text.split("\n"), re.split(r"\n[\W_]*\n", text)
+    cut = lambda parts: [s for p in parts if len(c := re.split(r"(?<=[.!?])\s+", p)) > 1 for s in c]
+    several = lambda parts: [p for p in parts if "\n" in p.strip(" ")]
+    kinds = {"line": lines, "paragraph": several(blocks), "sentence": cut(lines) + several(cut(blocks)), "document": [text] if len(blocks) > 1 else []}
+    return {(kind, p) for kind, parts in kinds.items() for p in parts}
+
+
+def test_passages_of_every_kind_equal_brute_force(spark):
+    pick, texts = random.Random(6), []
+    words = [re.findall(r"\S+", text) for _, text in licences.TEMPLATES]
+    for _ in range(120):
+        parts = []
+        for _ in range(pick.randint(1, 4)):  # licence texts with words lost or changed, between made-up sentences
+            own = [w if pick.random() < 0.96 else "said" for w in pick.choice(words) if pick.random() < 0.97]
+            parts += [" ".join(own), pick.choice(["It was late.", "Sa va.", "-- ", ""])]
+        texts.append("".join(p + pick.choice([" ", "\n", "\n\n", ". ", "\n * \n"]) for p in parts))
+    want = {(k, kind, p) for k, t in enumerate(texts) for kind, p in _passages(t) if max(_dice(p, x) for _, x in licences.TEMPLATES) >= 0.8 - 1e-12}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {(r.doc_id, r.kind, r.passage) for r in licences.find_licences(docs).collect()}
+    assert got == want and {kind for _, kind, _ in got} == {"line", "paragraph", "sentence", "document"}
+
+
 def test_licences_just_similar_enough(spark):
     lines = ["CC BY-NC 4.0", "CC BY-SA 4.0", "Foo Bar released under the MIT License."]
     docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
