@@ -56,8 +56,7 @@ base AS (SELECT c.dr_no, c.lat, c.lon, s.x, s.y FROM current c JOIN police_stati
 {geodesic_sql('base', 'lat', 'lon', 'y', 'x')},
 nearest AS (SELECT dr_no, min(distance_km) AS station_km FROM geo_out GROUP BY 1)
 SELECT c.dr_no, {q.report_date('c.date_occ')} AS occ_date,
-       CASE WHEN time_occ >= 500 AND time_occ < 1200 THEN 'morning' WHEN time_occ >= 1200 AND time_occ < 1700 THEN 'afternoon'
-            WHEN time_occ >= 1700 AND time_occ < 2100 THEN 'evening' ELSE 'night' END AS day_part,
+       {q.day_part('time_occ')} AS day_part,
        area, premis_cd, vict_descent, coalesce(CAST(weapon_used_cd AS VARCHAR) LIKE '1%', false) AS firearm,
        p.zipcode, z.income, n.station_km
 FROM current c LEFT JOIN position_zips p ON c.lat = p.lat AND c.lon = p.lon

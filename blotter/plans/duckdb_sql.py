@@ -2,13 +2,12 @@
 
 Each job's SQL states its result apart from the Spark plan;
 the test suite runs it in DuckDB over the same Parquet tables (registered as
-views under their table names) and compares the rows.
+views under their table names) and compares the rows. Labels and limits are
+written out here, so that a wrong one in the jobs shows.
 """
 
 from __future__ import annotations
 
-from blotter.functions.codes import DAY_PARTS, DEFAULT_DAY_PART, DESCENT_LABELS, UNKNOWN_LABEL
-
 INCIDENTS = (
     "(SELECT '2010_2019' AS source, * FROM crimes_2010_2019 "
     "UNION ALL SELECT '2020_on' AS source, * FROM crimes_2020_on)"
@@ -25,13 +24,17 @@ def report_date(col: str) -> str:
 
 
 def day_part(col: str) -> str:
-    whens = " ".join(f"WHEN {col} >= {lo} AND {col} < {hi} THEN '{label}'" for lo, hi, label in DAY_PARTS)
-    return f"(CASE {whens} ELSE '{DEFAULT_DAY_PART}' END)"
+    return (f"(CASE WHEN {col} BETWEEN 500 AND 1199 THEN 'morning' WHEN {col} BETWEEN 1200 AND 1699 THEN 'afternoon' "
+            f"WHEN {col} BETWEEN 1700 AND 2099 THEN 'evening' ELSE 'night' END)")
 
 
 def descent_label(col: str) -> str:
-    whens = " ".join(f"WHEN '{code}' THEN '{label}'" for code, label in DESCENT_LABELS.items())
-    return f"(CASE {col} {whens} ELSE '{UNKNOWN_LABEL}' END)"
+    return f"""(CASE {col}
+        WHEN 'A' THEN 'Other Asian' WHEN 'B' THEN 'Black' WHEN 'C' THEN 'Chinese' WHEN 'D' THEN 'Cambodian' WHEN 'F' THEN 'Filipino'
+        WHEN 'G' THEN 'Guamanian' WHEN 'H' THEN 'Hispanic/Latin/Mexican' WHEN 'I' THEN 'American Indian/Alaskan Native'
+        WHEN 'J' THEN 'Japanese' WHEN 'K' THEN 'Korean' WHEN 'L' THEN 'Laotian' WHEN 'O' THEN 'Other' WHEN 'P' THEN 'Pacific Islander'
+        WHEN 'S' THEN 'Samoan' WHEN 'U' THEN 'Hawaiian' WHEN 'V' THEN 'Vietnamese' WHEN 'W' THEN 'White' WHEN 'Z' THEN 'Asian Indian'
+        ELSE 'Unknown' END)"""
 
 
 def is_firearm(col: str) -> str:

@@ -26,17 +26,18 @@ from blotter.sources.tables import read_feed_lines, read_reports, read_table, st
 
 
 def ingest_csv_exports(spark: SparkSession, exports: dict[str, str], output: str,
-                       mode: str = "errorifexists") -> DataFrame:
+                       mode: str = "errorifexists", multi_line: bool = False) -> DataFrame:
     """Convert headed CSV exports into one Parquet dataset each, with the declared schema.
 
     ``exports`` maps a source name ('2010_2019', '2020_on') to its CSV path;
     each becomes ``<output>/<table>.parquet``, so ``output`` is itself a
     warehouse folder. The default mode refuses to overwrite an existing
-    target; pass ``mode='overwrite'`` to replace it. Returns the written
+    target; pass ``mode='overwrite'`` to replace it. With ``multi_line``, quoted
+    fields may hold line breaks, and each file is read in one task. Returns the written
     datasets read back, with a ``source`` column.
     """
     for source, path in exports.items():
-        read_csv_export(spark, path).write.mode(mode).parquet(table_path(output, SOURCES[source]))
+        read_csv_export(spark, path, multi_line=multi_line).write.mode(mode).parquet(table_path(output, SOURCES[source]))
     return read_reports(spark, output, with_source=True, sources=list(exports))
 
 

@@ -39,7 +39,9 @@ def hotspot_kmeans(spark: SparkSession, tables_dir: str, k: int = HOTSPOTS_K, se
     from pyspark.ml.feature import VectorAssembler
 
     rows = read_reports(spark, tables_dir, ["lat", "lon"]).where((F.col("lat") != 0) & (F.col("lon") != 0))
-    features = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(rows)
+    # A degree of longitude is shorter than one of latitude, so it counts for less.
+    east = F.col("lon") * F.cos(F.radians(rows.agg(F.avg("lat")).scalar()))
+    features = VectorAssembler(inputCols=["lat", "east"], outputCol="features").transform(rows.withColumn("east", east))
     cached = features.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = KMeans(k=k, seed=seed, maxIter=40, tol=1e-6, featuresCol="features").fit(cached)

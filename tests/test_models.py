@@ -20,7 +20,8 @@ def test_hotspots_partition_located_rows(spark, tables_dir, duckdb_con):
     pts = np.array(duckdb_con.execute(
         "SELECT lat, lon FROM (SELECT lat, lon FROM crimes_2010_2019 UNION ALL SELECT lat, lon FROM crimes_2020_on) "
         "WHERE lat <> 0 AND lon <> 0").fetchall())
-    nearest = np.argmin(((pts[:, None, :] - centres[None, :, :]) ** 2).sum(-1), axis=1)
+    scale = np.array([1, np.cos(np.radians(pts[:, 0].mean()))])  # of a degree of latitude and of longitude
+    nearest = np.argmin((((pts[:, None, :] - centres[None, :, :]) * scale) ** 2).sum(-1), axis=1)
     sizes = np.bincount(nearest, minlength=len(got))
     assert np.abs(sizes - [r.incidents for r in got]).sum() <= 0.02 * located
 
