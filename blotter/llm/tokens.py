@@ -7,7 +7,7 @@ import os
 import re
 import sys
 from array import array
-from functools import cache
+from functools import cache, cached_property
 
 import tiktoken
 from tokenizers import Tokenizer
@@ -57,10 +57,14 @@ class DocumentTokenizer:
         self.words = WordIds(self.encoding)
         self.file = os.path.join(folder, f"{VOCABULARY}.json")
 
+    @cached_property
+    def with_special(self) -> Tokenizer:
+        return Tokenizer.from_file(self.file)
+
     def ids(self, text: str) -> bytes:
         """Little-endian 32-bit ids; none for an empty text."""
         if SPECIAL in text:
-            return _little_endian(Tokenizer.from_file(self.file).encode(text, add_special_tokens=False).ids)
+            return _little_endian(self.with_special.encode(text, add_special_tokens=False).ids)
         if UNEVEN.search(text):
             return _little_endian(self.encoding.encode_ordinary(text))
         words = text.replace(" ", "\x00 ").replace("\n", "\x00\n\x00").split("\x00")
