@@ -26,11 +26,9 @@ from blotter.llm.repeats import (Names, Windows, copied_windows, covered, mixed,
 WIDTH = 100
 #: Bytes of an anchor. Shorter ones are in more texts that share nothing else.
 GRAM = 24
-#: Bits that hold a place, so that the last of several equal anchors in a window counts.
-PLACE_BITS = 28
 #: Pieces sorted together, if no anchor has more.
 PIECES = 20_000
-#: Pieces of one anchor that a task can sort. Where an anchor has more, their strings are compared by name, over many tasks.
+#: Pieces of one anchor that a task can sort. Where an anchor has more, all their strings are sorted whole, over many tasks.
 CROWDED = 100_000
 BYTE_NAMES = mixed(np.arange(1, 257, dtype=np.uint64))
 
@@ -42,13 +40,11 @@ def byte_names(text: bytes) -> np.ndarray:
 def string_anchors(width: int) -> Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]:
     """For each string of ``width`` bytes, the name and place of the group of bytes in it that has the lowest name."""
     gram = max(1, min(GRAM, width // 2))
-    mask = np.uint64((1 << PLACE_BITS) - 1)
 
     def anchors(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         first = np.arange(len(names) - gram + 1)
         grams = Names(names).of(first, first + gram)
-        lowest = sliding_lowest((grams & ~mask) | (mask - first.astype(np.uint64)), width - gram + 1)
-        places = (mask - (lowest & mask)).astype(np.int64)
+        places = sliding_lowest(grams, width - gram + 1)
         return grams[places], places
 
     return anchors
@@ -156,7 +152,11 @@ def drop_repeated_bytes(docs: DataFrame, width: int = WIDTH, id_col: str = "doc_
     the removed runs. A NULL text is an empty one. Of rows that share an id
     the first read is earlier, and a NULL id counts as larger than all others.
     """
-    windows = Windows(width, byte_names, string_anchors(width))
+    def keys(text: bytes) -> Callable[[np.ndarray], pa.Array]:
+        strings = np.lib.stride_tricks.sliding_window_view(np.frombuffer(text, np.uint8), width)
+        return lambda at: pa.FixedSizeBinaryArray.from_buffers(pa.binary(width), len(at), [None, pa.py_buffer(strings[at].tobytes())]).cast(pa.binary())
+
+    windows = Windows(width, byte_names, string_anchors(width), keys, "binary")
     texts = stage_texts(docs, "repeats-texts", id_col, text_col)
     regions = settle_regions(texts, windows, True, "repeats-regions")
     unsettled = regions.where("not copied")

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ from blotter.llm.common import bound_batches, stage
 
 #: Sorted regions handed to a worker at once; they are small.
 REGION_ROWS = 50_000
+#: What a sorted window is: a copy, one that may have begun in the range before, or the first of its range's last key.
+COPIED, OPEN, BEGAN = range(3)
 FACTOR = 0x9E3779B97F4A7C15
 _powers = {}
 
@@ -68,12 +71,16 @@ def lowest(names: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray
 
 
 def sliding_lowest(names: np.ndarray, reach: int) -> np.ndarray:
-    """The lowest of every ``reach`` neighbours."""
-    rows, span = names, 1
+    """The place of the lowest of every ``reach`` neighbours, the last place where several are equal."""
+    def lower(values: np.ndarray, places: np.ndarray, step: int, n: int) -> tuple[np.ndarray, np.ndarray]:
+        left, right = values[:n], values[step:step + n]
+        return np.minimum(left, right), np.where(right <= left, places[step:step + n], places[:n])
+
+    values, places, span = names, np.arange(len(names), dtype=np.int32), 1
     while 2 * span <= reach:
-        rows, span = np.minimum(rows[:-span], rows[span:]), 2 * span
-    n = len(names) - reach + 1
-    return np.minimum(rows[:n], rows[reach - span:reach - span + n])
+        values, places = lower(values, places, span, len(values) - span)
+        span *= 2
+    return lower(values, places, reach - span, len(names) - reach + 1)[1]
 
 
 @dataclass(frozen=True)
@@ -82,12 +89,15 @@ class Windows:
 
     ``units`` gives the 64-bit names of a text's units, and ``anchors`` the
     name of each window's anchor and, where needed, its place in the text. The
-    window alone must tell both its anchor and where that lies in it.
+    window alone must tell both its anchor and where that lies in it. ``keys``
+    gives what the windows of a text that start at some places are compared by.
     """
 
     width: int
     units: Callable[[bytes], np.ndarray]
     anchors: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray | None]]
+    keys: Callable[[bytes], Callable[[np.ndarray], pa.Array]]
+    key_type: str = "long"
 
 
 def stage_texts(docs: DataFrame, job: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -175,7 +185,8 @@ def settle_regions(texts: DataFrame, windows: Windows, within: bool, job: str) -
             yield settled(*[np.concatenate(c) for c in zip(*held)], "last")
 
     order = ["anchor", "block", "doc", "row", "at"]
-    sorted_regions = _regions(texts, windows).repartitionByRange(*order).sortWithinPartitions(*order)
+    # Staged, as sampling the ranges reads them once more.
+    sorted_regions = stage(_regions(texts, windows), f"{job}-found").repartitionByRange(*order).sortWithinPartitions(*order)
     bound_batches(texts.sparkSession, REGION_ROWS)
     settled_rows = stage(sorted_regions.mapInArrow(neighbours, "anchor long, doc long, row long, at int, n int, shift int, copied boolean"), job)
     bound_batches(texts.sparkSession)
@@ -191,25 +202,75 @@ def open_regions(texts: DataFrame, regions: DataFrame) -> DataFrame:
 
 
 def copied_windows(texts: DataFrame, regions: DataFrame, windows: Windows, within: bool, job: str) -> DataFrame:
-    """(row, at, n): runs of single windows in the open regions that also start earlier."""
-    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(row, at, n): single windows in the open regions that also start earlier.
+
+    Windows are sorted by key and place over sampled ranges, so a window that
+    very many texts share spreads over many tasks, and each is compared with the
+    first of its key. Only a range's first key may have begun before. Each range
+    tells where its last key began, one row a range, and that settles the rest.
+    """
+    spark = texts.sparkSession
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
+            found, rows = [], 0
             for row, doc, text, anchors, starts, counts in zip(*(batch[c].to_pylist() for c in ("row", "doc")), unpack(batch["packed"]),
                                                                *(batch[c].to_pylist() for c in ("anchors", "starts", "counts"))):
-                counts = np.array(counts)
-                at = np.repeat(np.array(starts) - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-                names = Names(windows.units(text)).of(at, at + windows.width)
-                found.append((np.repeat(np.array(anchors), counts), names.view(np.int64), np.full(len(at), doc), np.full(len(at), row), at.astype(np.int32)))
+                counts, keys = np.array(counts), windows.keys(text)
+                every = np.repeat(np.array(starts) - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+                of = np.repeat(np.array(anchors), counts)
+                for first in range(0, len(every), REGION_ROWS):
+                    at = every[first:first + REGION_ROWS]
+                    found.append((keys(at), of[first:first + REGION_ROWS], np.full(len(at), doc), np.full(len(at), row), at.astype(np.int32)))
+                    rows += len(at)
+                    if rows >= REGION_ROWS:
+                        yield joined(found)
+                        found, rows = [], 0
             if found:
-                yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*found)], ["anchor", "name", "doc", "row", "at"])
+                yield joined(found)
 
-    every = stage(open_regions(texts, regions).mapInArrow(named, "anchor long, name long, doc long, row long, at int"), job)
+    def joined(found: list[tuple]) -> pa.RecordBatch:
+        keys, *numbers = zip(*found)
+        return pa.record_batch([pa.concat_arrays(keys), *(pa.array(np.concatenate(c)) for c in numbers)], ["key", "anchor", "doc", "row", "at"])
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before, began, groups = None, None, 0  # the row before, the first row of its key, and how many keys there were
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = pa.concat_batches([before, batch]) if before else batch
+            new = np.zeros(rows.num_rows, bool)
+            for c in ("key", "anchor"):
+                new[1:] |= pc.not_equal(rows[c][1:], rows[c][:-1]).to_numpy(zero_copy_only=False)
+            new = new[1:] if before else np.append(True, new[1:])
+            heads, group = np.flatnonzero(new), np.cumsum(new)
+            doc = batch["doc"].to_numpy()
+            firsts = np.append(began["doc"][0].as_py() if began else 0, doc[heads])
+            copied = ~new if within else doc > firsts[group]
+            keep = copied | (group + groups == 1)
+            yield told(batch.filter(pa.array(keep)), np.where(copied[keep], COPIED, OPEN))
+            if len(heads):
+                began = batch.slice(int(heads[-1]), 1)
+            before, groups = batch.slice(batch.num_rows - 1), groups + len(heads)
+        if began:
+            yield told(began, np.array([BEGAN]))
+
+    def told(rows: pa.RecordBatch, state: np.ndarray) -> pa.RecordBatch:
+        # Only open and first windows are looked up by key again.
+        keys = rows["key"].take(pa.array(np.arange(len(state)), mask=state == COPIED))
+        return pa.record_batch([keys, *rows.columns[1:], pa.array(state.astype(np.int32))], [*rows.schema.names, "state"])
+
+    columns = f"key {windows.key_type}, anchor long, doc long, row long, at int"
+    every = stage(open_regions(texts, regions).mapInArrow(keyed, columns), job)
+    order = ["key", "anchor", "doc", "row", "at"]
+    bound_batches(spark, REGION_ROWS)
+    compared = stage(every.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(neighbours, f"{columns}, state int"), f"{job}-compared")
+    bound_batches(spark)
     place = F.struct("doc", "row", "at") if within else F.struct("doc")
-    # Most windows are alone; only the others meet their firsts.
-    firsts = every.groupBy("anchor", "name").agg(F.min(place).alias("first"), F.max(place).alias("final")).where("first < final")
-    return every.join(firsts.select("anchor", "name", "first"), ["anchor", "name"]).where(F.col("first") < place).select(
-        "row", "at", F.lit(1).alias("n"))
+    # One row for each range at most, so it can be sent to every task.
+    begins = compared.where(F.col("state") == BEGAN).groupBy("key", "anchor").agg(F.min(place).alias("first"))
+    late = compared.where(F.col("state") == OPEN).join(F.broadcast(begins), ["key", "anchor"]).where(F.col("first") < place)
+    return compared.where(F.col("state") == COPIED).select("row", "at").unionByName(late.select("row", "at")).withColumn("n", F.lit(1))
 
 
 def with_spans(texts: DataFrame, copied: DataFrame) -> DataFrame:

@@ -72,7 +72,11 @@ def drop_shared_passages(docs: DataFrame, words: int = WORDS, id_col: str = "doc
     rows that share an id don't remove each other's words, and a NULL id counts
     as larger than all others.
     """
-    windows = Windows(words, word_names, passage_anchors(words))
+    def keys(text: bytes) -> Callable[[np.ndarray], pa.Array]:
+        names = Names(word_names(text))
+        return lambda at: pa.array(names.of(at, at + words).view(np.int64))
+
+    windows = Windows(words, word_names, passage_anchors(words), keys)
     texts = stage_texts(docs, "shared-texts", id_col, text_col)
     regions = settle_regions(texts, windows, False, "shared-regions")
     copied = regions.where("copied").select("row", "at", "n").unionByName(copied_windows(texts, regions, windows, False, "shared-windows"))

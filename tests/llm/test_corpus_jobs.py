@@ -141,6 +141,41 @@ def test_repeated_bytes_of_crowded_anchors(docs, monkeypatch):
     assert {tuple(r) for r in repeated_bytes.drop_repeated_bytes(docs, 30).collect()} == plain
 
 
+def test_repeats_over_many_ranges(spark, monkeypatch):
+    rng = random.Random(5)
+    common = [rng.choice("abcdefgh") * rng.randint(1, 3) for _ in range(60)]
+    rows = []
+    for i in range(120):  # one passage that nearly all texts share, each with other words around it or one changed in it
+        words = [*(str(rng.random()) for _ in range(rng.randint(0, 4))), *common, str(i)]
+        words[rng.randrange(len(words))] = str(rng.random())
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    monkeypatch.setattr(repeated_bytes, "CROWDED", 1)
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "13"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        by_words = {r.doc_id: r.kept for r in drop_shared_passages(docs, 8).collect()}
+        by_bytes = {r.doc_id: bytes(r.kept) for r in repeated_bytes.drop_repeated_bytes(docs, 20).collect()}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    for units, width, got, within in (([(i, t.split()) for i, t in rows], 8, by_words, False), ([(i, t.encode()) for i, t in rows], 20, by_bytes, True)):
+        seen: set = set()
+        for i, text in units:
+            parts = [tuple(text[at:at + width]) for at in range(len(text) - width + 1)]
+            gone: set[int] = set()
+            for at, part in enumerate(parts):
+                if part in seen:
+                    gone.update(range(at, at + width))
+                if within:
+                    seen.add(part)
+            seen.update(parts)
+            left = [u for at, u in enumerate(text) if at not in gone]
+            assert got[i] == (bytes(left) if within else " ".join(left))
+
+
 @pytest.mark.parametrize("width", [10, 50])
 def test_shared_passages(docs, no_docs, texts, width):
     once = sorted(x for x in texts if x[0] != 61)
