@@ -158,7 +158,7 @@ def drop_repeated_bytes(docs: DataFrame, width: int = WIDTH, id_col: str = "doc_
 
     windows = Windows(width, byte_names, string_anchors(width), keys, "binary")
     texts = stage_texts(docs, "repeats-texts", id_col, text_col)
-    regions = settle_regions(texts, windows, True, "repeats-regions")
+    regions = settle_regions(texts, windows, True, "repeats-regions", staged=False)  # as large as the texts
     unsettled = regions.where("not copied")
     crowded = unsettled.groupBy("anchor").count().where(F.col("count") > CROWDED).select("anchor")
     copied = regions.where("copied").select("row", "at", "n")

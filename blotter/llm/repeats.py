@@ -144,7 +144,7 @@ def _regions(texts: DataFrame, windows: Windows) -> DataFrame:
     return ordered.mapInArrow(cut, "anchor long, block long, doc long, row long, at int, n int, shift int")
 
 
-def settle_regions(texts: DataFrame, windows: Windows, within: bool, job: str) -> DataFrame:
+def settle_regions(texts: DataFrame, windows: Windows, within: bool, job: str, staged: bool = True) -> DataFrame:
     """(anchor, doc, row, at, n, shift, copied): regions that repeat an earlier one, and those whose windows must be compared.
 
     ``within`` tells whether a text may repeat itself; otherwise only texts
@@ -153,6 +153,9 @@ def settle_regions(texts: DataFrame, windows: Windows, within: bool, job: str) -
     spreads over many tasks. A range's first region of each block answers for
     the others there. It has to be compared if its anchor has other blocks, or
     may have them in the next range. Regions that repeat nothing are left out.
+
+    Sampling the ranges reads all regions once more. ``staged`` writes them
+    for that; otherwise they are found twice, which takes more time and less disk.
     """
     def settled(anchor, block, doc, row, at, n, shift, edge) -> pa.RecordBatch:
         head = np.append(True, (anchor[1:] != anchor[:-1]) | (block[1:] != block[:-1]))
@@ -185,8 +188,8 @@ def settle_regions(texts: DataFrame, windows: Windows, within: bool, job: str) -
             yield settled(*[np.concatenate(c) for c in zip(*held)], "last")
 
     order = ["anchor", "block", "doc", "row", "at"]
-    # Staged, as sampling the ranges reads them once more.
-    sorted_regions = stage(_regions(texts, windows), f"{job}-found").repartitionByRange(*order).sortWithinPartitions(*order)
+    found = _regions(texts, windows)
+    sorted_regions = (stage(found, f"{job}-found") if staged else found).repartitionByRange(*order).sortWithinPartitions(*order)
     bound_batches(texts.sparkSession, REGION_ROWS)
     settled_rows = stage(sorted_regions.mapInArrow(neighbours, "anchor long, doc long, row long, at int, n int, shift int, copied boolean"), job)
     bound_batches(texts.sparkSession)
