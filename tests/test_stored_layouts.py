@@ -8,6 +8,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import types as T
 
 from blotter.functions.codes import element_of
 from blotter.plans import coverage, join_strategies, locations, offences, stations, summaries
@@ -130,3 +131,14 @@ def test_history_keeps_each_version_once(spark, scratch):
     got = sorted((r.dr_no, r.version, r.status, r.lat, r.vict_age, r.changed_columns) for r in history.read_history(spark, output).collect())
     assert got == [(1, 1, "IC", 34.1, None, []), (1, 2, "AA", None, None, ["lat", "status"]), (1, 3, "IC", 34.1, None, ["lat", "status"]),
                    (2, 1, "IC", 34.1, 3, []), (3, 1, "IC", 34.1, None, []), (3, 2, "IC", 34.1, None, ["location"])]
+
+
+def test_history_takes_a_repeated_batch_once(spark, scratch):
+    output = os.path.join(scratch, "output")
+    row = lambda dr_no, at, **v: (*(dict.fromkeys(REPORT_COLUMNS) | {"dr_no": dr_no} | v).values(), at)
+    schema = T.StructType([*REPORT_SCHEMA.fields, T.StructField("arrived", T.LongType())])
+    batches = [[row(1, 5, status="IC"), row(1, 7, status="AA"), row(1, 9, status="IC"), row(None, 5)], [row(1, 11, status="AA"), row(1, 12, status="JA"), row(None, 12), row(None, 13, lat=1.0)]]
+    for batch in (0, 0, 1, 0, 1):  # as after stops between writing a batch and noting that it is done
+        history.append_versions(spark.createDataFrame(batches[batch], schema), batch, output)
+    got = sorted((r.dr_no or 0, r.version, r.status, r.changed_columns) for r in history.read_history(spark, output).collect())
+    assert got == [(0, 1, None, []), (0, 2, None, ["lat"]), (1, 1, "IC", []), (1, 2, "AA", ["status"]), (1, 3, "JA", ["status"])]
