@@ -60,7 +60,8 @@ def classify_lines(lines: DataFrame, order: str = "line_no") -> DataFrame:
     """
     first = lines.where(F.col(order).isNotNull()).groupBy("file_name").agg(
         F.min(order).alias("_first_no"), F.min_by("line", order).alias("_first_line"))
-    joined = lines.join(first, "file_name", "left")
+    # One row for each file goes to all tasks: lines dealt out by file would put a long file into one task.
+    joined = lines.join(F.broadcast(first), "file_name", "left")
     kind = (
         F.when(F.col(order) == F.col("_first_no"), "header")
         .when(F.col("line") == F.col("_first_line"), "repeated_header")

@@ -54,7 +54,8 @@ def read_records(spark: SparkSession, paths: str | list[str], multi_line: bool =
     rows = staged(read, "csv-records")
     # Part files repeat the header, so any part's first record will do.
     first = rows.where("split = 0").groupBy("file").agg(F.min_by("record", F.struct("part", "place")).alias("header"))
-    data = rows.where(F.col(BAD_RECORD).isNull()).join(first, "file").where(~F.col("record").eqNullSafe(F.col("header")))
+    # One row for each file goes to all tasks: records dealt out by file would put a large file into one task.
+    data = rows.where(F.col(BAD_RECORD).isNull()).join(F.broadcast(first), "file").where(~F.col("record").eqNullSafe(F.col("header")))
     return Records(data.select("file", "record.*"), names)
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from blotter.plans import archives, curated, ingest, refresh
 from blotter.schemas import EXPORT_HEADER, FEED_SCHEMA, REPORT_COLUMNS, REPORT_SCHEMA
 from blotter.sources import archives as archive_lines
-from blotter.sources import month_store
+from blotter.sources import inferred_csv, month_store
+from blotter.sources.feed import classify_lines
 from blotter.sources.published import publish, read_published, versions
 from conftest import assert_same_rows, duck
 
@@ -118,6 +119,22 @@ def test_archive_lists_what_is_no_report(spark, scratch):
     assert sorted((r.line_number, r.dr_no) for r in spark.read.parquet(good).collect()) == [(2, 1), (7, 2)]
 
 
+def test_a_long_file_is_not_read_by_one_task(spark, scratch):
+    path = os.path.join(scratch, "long.csv")
+    with open(path, "w") as f:
+        f.writelines(line + "\n" for line in [EXPORT_HEADER, feed_line(1, "x"), feed_line(2, "x")])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for files too large to be sent to all tasks
+        records = inferred_csv.read_records(spark, path).rows
+        lines = classify_lines(spark.createDataFrame([("f", 1, EXPORT_HEADER, None)], FEED_SCHEMA)).select("line", "kind")
+        assert records.count() == 2 and lines.count() == 1
+        for df in (records, lines):
+            assert "SortMergeJoin" not in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_types_are_merged_over_files(spark, scratch):
     files = {"a": "Id,N ,Big,Text,None\n1,03,1,a,\n2,+4,3000000000,,\n\nId,N ,Big,Text,None\n1,2\n", "b": "Id,N ,Big,Text,None\n3,1.5e2,,7,\n",
              "c": 'Id,N ,Big,Text,None\n4,,99999999999999999999,"8,""x""",\nx5,.5,1, 9,\n'}
