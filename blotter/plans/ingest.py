@@ -110,6 +110,17 @@ def current_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert(older, newer, "dr_no")
 
 
+def current_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of ``current_table`` with repeated ones kept, for jobs that drop copies in a shuffle of their own.
+
+    Only report numbers are shuffled here, as long as few reports are in both exports.
+    """
+    older = read_reports(spark, tables_dir, REPORT_COLUMNS, sources=[OLDER_SOURCE])
+    newer = read_reports(spark, tables_dir, REPORT_COLUMNS, sources=[NEWER_SOURCE])
+    resent = staged(older.select("dr_no").join(newer.select("dr_no"), "dr_no", "left_semi").distinct(), "resent-numbers")
+    return newer.unionByName(older.join(resent, "dr_no", "left_anti"))
+
+
 def merge_current_reports(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Write the current report table (newer export wins per report number) and read it back."""
     path = output or work_dir(spark, "current-reports")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.plans.ingest import current_table, latest_feed_rows
+from blotter.plans.ingest import current_rows, latest_feed_rows
 from blotter.schemas import REPORT_COLUMNS
 from blotter.session import work_dir
 from blotter.sources.feed import malformed_lines
@@ -38,8 +38,9 @@ def refresh_months(spark: SparkSession, store: str, lines: DataFrame, quarantine
     """
     quarantine_lines(lines, quarantine)
     arrived = staged(with_month(latest_feed_rows(lines)), "feed-reports")
-    numbers = arrived.select("dr_no")
-    touched = _months(arrived, read_months(spark, store).select("dr_no", "year", "month").join(numbers, "dr_no", "left_semi"))
+    # Staged, few numbers are known to be few, and whole reports needn't be shuffled to find them.
+    known = staged(read_months(spark, store).select("dr_no", "year", "month").join(arrived.select("dr_no"), "dr_no", "left_semi"), "stored-numbers")
+    touched, numbers = _months(arrived, known), known.select("dr_no")
     stored = read_months(spark, store, touched)
 
     row = F.struct(*REPORT_COLUMNS)
@@ -58,7 +59,7 @@ def refresh_months(spark: SparkSession, store: str, lines: DataFrame, quarantine
     changed = _months(replaced.where("NOT same"), replaced.where("known AND NOT same").select("from.*"))
     if changed:
         kept = read_months(spark, store, changed).join(numbers, "dr_no", "left_anti")
-        write_months(kept.unionByName(arrived.where(in_months(changed))), store, changed)
+        write_months(arrived.where(in_months(changed)), store, changed, kept=kept)
     return report
 
 
@@ -70,7 +71,7 @@ def refresh_months_from_feed(spark: SparkSession, tables_dir: str, store: str |
     """
     if store is None:
         store = f"{work_dir(spark, 'reports-by-month')}/reports"
-        write_months(with_month(current_table(spark, tables_dir)), store)
+        write_months(with_month(current_rows(spark, tables_dir)), store, once=True)
     return refresh_months(spark, store, read_feed_lines(spark, tables_dir), quarantine or f"{work_dir(spark, 'feed-quarantine')}/lines")
 
 

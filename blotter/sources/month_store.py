@@ -20,6 +20,8 @@ from blotter.sources.published import publish, read_published, subfolders, versi
 #: A year and month; undated rows have neither.
 Month = tuple[int | None, int | None]
 MONTH_SCHEMA = T.StructType([T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType())])
+#: Files a month has on average, at most, before rows that stay are dealt out anew.
+MOST_FILES = 16
 STORED_SCHEMA = T.StructType([*REPORT_SCHEMA.fields, *MONTH_SCHEMA.fields])
 
 
@@ -53,15 +55,24 @@ def _month_of(folder: str) -> Month:
     return (int(year), int(month)) if dash else (None, None)
 
 
-def write_months(rows: DataFrame, store: str, months: set[Month] | None = None, order: str = "dr_no") -> None:
+def write_months(rows: DataFrame, store: str, months: set[Month] | None = None, order: str = "dr_no", once: bool = False,
+                 kept: DataFrame | None = None) -> None:
     """Makes ``rows`` (with year and month) all that is stored of ``months``, or of all months.
 
     Rows are range-partitioned by month and ``order``, so a month with a third of
-    them is written by many tasks and a small one is one file or two.
+    them is written by many tasks and a small one is one file or two. With ``once``, copies, which are equal in
+    both, are written once. ``kept`` are further rows, read from the store itself: they lie by month already
+    and are written without a shuffle, unless their months have come to be in many files.
     """
     spark, run = rows.sparkSession, f"data/{unique_name()}"
     folder = F.when(F.col("year").isNull(), "undated").otherwise(F.format_string("%04d-%02d", "year", "month"))
+    if kept is not None and len(kept.inputFiles()) > MOST_FILES * len(months or month_folders(spark, store)):
+        rows, kept = rows.unionByName(kept), None
     ranged = rows.withColumn("of", folder).repartitionByRange("of", order)
+    if once:
+        ranged = ranged.dropDuplicates(["of", order])  # copies are in one partition now, so this shuffles nothing
+    if kept is not None:
+        ranged = ranged.unionByName(kept.withColumn("of", folder))
     ranged.write.partitionBy("of").parquet(f"{store}/{run}")
     new = {_month_of(name): f"{run}/{name}" for name in subfolders(spark, f"{store}/{run}") if name.startswith("of=")}
     kept = {} if months is None else {m: f for m, f in month_folders(spark, store).items() if m not in months}

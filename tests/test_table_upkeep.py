@@ -135,6 +135,17 @@ def test_a_long_file_is_not_read_by_one_task(spark, scratch):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
+def test_copies_are_stored_once_and_kept_rows_stay(spark, scratch):
+    store, march, april = os.path.join(scratch, "store"), "03/10/2015 12:00:00 AM", "04/10/2015 12:00:00 AM"
+    rows = lambda *numbers, day: month_store.with_month(spark.createDataFrame([report(n, day) for n in numbers], REPORT_SCHEMA))
+    month_store.write_months(rows(1, 1, 2, day=march).unionByName(rows(3, 3, day=april)), store, once=True)
+    for added in range(4, 7):
+        kept = month_store.read_months(spark, store, {(2015, 3)})
+        written = rows(added, day=march)
+        month_store.write_months(written, store, {(2015, 3)}, kept=kept)
+    assert sorted((r.dr_no, r.month) for r in month_store.read_months(spark, store).collect()) == [(1, 3), (2, 3), (3, 4), (4, 3), (5, 3), (6, 3)]
+
+
 def test_types_are_merged_over_files(spark, scratch):
     files = {"a": "Id,N ,Big,Text,None\n1,03,1,a,\n2,+4,3000000000,,\n\nId,N ,Big,Text,None\n1,2\n", "b": "Id,N ,Big,Text,None\n3,1.5e2,,7,\n",
              "c": 'Id,N ,Big,Text,None\n4,,99999999999999999999,"8,""x""",\nx5,.5,1, 9,\n'}
