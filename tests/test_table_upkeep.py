@@ -119,6 +119,16 @@ def test_archive_lists_what_is_no_report(spark, scratch):
     assert sorted((r.line_number, r.dr_no) for r in spark.read.parquet(good).collect()) == [(2, 1), (7, 2)]
 
 
+def test_an_archive_in_parts_is_one_archive(spark, scratch):
+    archive = os.path.join(scratch, "archive")
+    os.mkdir(archive)
+    for name, lines in {"part-00000-a.txt": [EXPORT_HEADER, "1,2"], "part-100000-a.txt": ["", EXPORT_HEADER], "part-99999-a.txt": [feed_line(1, "x"), "3"]}.items():
+        with open(os.path.join(archive, name), "w") as f:
+            f.writelines(line + "\n" for line in lines)
+    got = sorted(tuple(r) for r in archives.archive_reject_lines(spark, archive, os.path.join(scratch, "reports")).collect())
+    assert got == [(1, "header", EXPORT_HEADER), (2, "malformed", "1,2"), (4, "malformed", "3"), (5, "blank", ""), (6, "header", EXPORT_HEADER)]
+
+
 def test_a_long_file_is_not_read_by_one_task(spark, scratch):
     path = os.path.join(scratch, "long.csv")
     with open(path, "w") as f:
