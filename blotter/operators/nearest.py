@@ -8,6 +8,8 @@ between its ends, so sites whose straight distance is too long need no geodesic.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ GROWTH = 6
 LEAST_RADIUS_KM = WGS84_B_KM**2 / WGS84_A_KM
 LONGEST_KM = 20_100.0
 AXES = ("x", "y", "z")
+#: Length of the cells in which rows look for earlier ones, as a multiple of the distance.
+FOLLOWING_CELLS = 10
 
 
 def in_space(lat: Column, lon: Column) -> list[Column]:
@@ -101,12 +105,37 @@ def nearest_sites(points: DataFrame, sites: DataFrame, tie_km: float = 0.0, cell
     return tied.groupBy("lat", "lon").agg(F.min(F.struct("site", "distance_km")).alias("_n")).select("lat", "lon", "_n.site", "_n.distance_km")
 
 
-def positions_within(points: DataFrame, km: float) -> DataFrame:
+def _following(points: DataFrame, km: float, alike: list[str], day: str, days: int) -> DataFrame:
+    """Rows of ``points`` with another up to ``km`` away, equal in ``alike`` and 1 to ``days`` days before.
+
+    Rows meet in wide cells of space and time. Each goes once into its own, and a second time only into those
+    that it can reach, so what is shuffled grows with the rows and not with how close they lie.
+    """
+    cell, span, reach = FOLLOWING_CELLS * km, 2 * days, km + 1e-6
+    placed = points.withColumns(dict(zip(AXES, in_space(F.col("lat"), F.col("lon")))))
+    later = placed.withColumns({f"u{a}": F.floor(F.col(a) / cell) for a in AXES} | {"span": F.floor(F.col(day) / span)})
+    earlier = placed.select(*[F.col(c).alias(f"n_{c}") for c in (*alike, *AXES)], F.col(day).alias("n_day"))
+    for a in AXES:
+        at = F.col(f"n_{a}")
+        earlier = earlier.withColumn(f"n_u{a}", F.explode(F.sequence(F.floor((at - reach) / cell), F.floor((at + reach) / cell))))
+    earlier = earlier.withColumn("n_span", F.explode(F.sequence(F.floor((F.col("n_day") + 1) / span), F.floor((F.col("n_day") + days) / span))))
+    meet = [F.col(c) == F.col(f"n_{c}") for c in (*[f"u{a}" for a in AXES], "span")] + [F.col(c).eqNullSafe(F.col(f"n_{c}")) for c in alike]
+    close = _straight([F.col(a) for a in AXES], [F.col(f"n_{a}") for a in AXES]) <= km
+    before = F.col("n_day").between(F.col(day) - days, F.col(day) - 1)
+    return later.join(earlier, [*meet, before, close], "left_semi").select(*points.columns)
+
+
+def positions_within(points: DataFrame, km: float, alike: Sequence[str] = (), after: tuple[str, int] | None = None) -> DataFrame:
     """(lat, lon, near_lat, near_lon): all pairs of different positions of ``points`` up to ``km`` apart, and each with itself.
 
+    With ``after``, a column of day numbers and a number of days, no pairs are made: the result is those rows of
+    ``points`` that have another within ``km``, equal in the columns ``alike`` and at least one and at most so many days before.
+
     For short distances only: up to a few km, a straight line is as long as the
     geodesic to well below a millimetre.
     """
+    if after:
+        return _following(points, km, list(alike), *after)
     placed = _placed(points.select("lat", "lon").distinct(), "lat", "lon", km)
     beside = placed.withColumn("by", _around()).select("lat", "lon", *AXES, *_cell(F.lit(1), "by"))
     others = placed.select(F.col("lat").alias("near_lat"), F.col("lon").alias("near_lon"), *[F.col(a).alias(f"n{a}") for a in AXES],

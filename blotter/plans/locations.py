@@ -18,7 +18,7 @@ from blotter.operators.nearest import positions_within
 from blotter.operators.ranking import global_top_n
 from blotter.plans import duckdb_sql as q
 from blotter.plans.offences import current_reports
-from blotter.sources.tables import read_reports
+from blotter.sources.tables import read_reports, staged
 
 HOTSPOTS = 100
 REPEAT_SPAN_DAYS = 30
@@ -178,19 +178,15 @@ def street_network_components(spark: SparkSession, tables_dir: str) -> DataFrame
 def near_repeats_by_offence(spark: SparkSession, tables_dir: str, km: float = NEAR_REPEAT_KM, days: int = NEAR_REPEAT_DAYS) -> DataFrame:
     """Per offence code, how many current reports follow another of the same code, at most ``km`` away and 1 to ``days`` days before.
 
-    Reports are counted per code, position and day first. Each such count is
-    then seen from all positions around, and a window over the days of a
-    position finds the earlier ones, so no two reports are ever paired.
+    Reports are counted per code, position and day first. A count then only asks
+    whether there is an earlier one close by, so no two reports are ever paired.
     Undated reports and those with a zero coordinate are left out.
     """
     rows = current_reports(spark, tables_dir, ["crm_cd", "date_occ", "lat", "lon"]).where("lat <> 0 and lon <> 0").select(
         "crm_cd", "lat", "lon", day_index(report_date("date_occ")).alias("day")).where("day is not null")
-    daily = rows.groupBy("crm_cd", "lat", "lon", "day").agg(F.count("*").alias("n"))
-    here = (F.col("lat") == F.col("near_lat")) & (F.col("lon") == F.col("near_lon"))
-    around = daily.join(positions_within(rows, km), ["lat", "lon"]).groupBy("crm_cd", "near_lat", "near_lon", "day").agg(
-        F.sum(F.when(here, F.col("n")).otherwise(0)).alias("own"))
-    before = Window.partitionBy("crm_cd", "near_lat", "near_lon").orderBy("day").rangeBetween(-days, -1)
-    followed = around.withColumn("_before", F.count("*").over(before))
-    return followed.groupBy("crm_cd").agg(
-        F.sum("own").alias("incidents"), F.sum(F.when(F.col("_before") > 0, F.col("own")).otherwise(0)).alias("near_repeats")
+    daily = staged(rows.groupBy("crm_cd", "lat", "lon", "day").agg(F.count("*").alias("n")), "daily-positions")
+    repeats = positions_within(daily, km, alike=["crm_cd"], after=("day", days))
+    counts = daily.select("crm_cd", "n", F.lit(0).alias("repeated")).union(repeats.select("crm_cd", F.lit(0), "n"))
+    return counts.groupBy("crm_cd").agg(
+        F.sum("n").alias("incidents"), F.sum("repeated").alias("near_repeats")
     ).withColumn("share", F.col("near_repeats") / F.col("incidents"))

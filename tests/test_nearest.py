@@ -52,6 +52,20 @@ def test_positions_within(spark):
     assert got == {(*points[i], *points[j]) for i, j in zip(*np.nonzero(near))}
 
 
+def test_rows_after_another_close_by(spark):
+    pick = np.random.default_rng(6)
+    points = np.round(np.column_stack([pick.uniform(34, 34.05, 1_500), pick.uniform(-118.05, -118, 1_500)]), 4)
+    kind, day = pick.integers(0, 3, 1_500), pick.integers(-40, 60, 1_500)
+    rows = spark.createDataFrame([(i, *map(float, p), int(k), int(d)) for i, (p, k, d) in enumerate(zip(points, kind, day))], f"i int, {PLACE}, kind int, day int")
+    found = positions_within(rows, 0.2, alike=["kind"], after=("day", 14))
+    gap = day[:, None] - day[None, :]
+    want = (all_distances(points, points) <= 0.2) & (kind[:, None] == kind[None, :]) & (gap >= 1) & (gap <= 14)
+    assert sorted(r.i for r in found.collect()) == np.flatnonzero(want.any(axis=1)).tolist() and want.any()
+    # A crowd on one line, a step north each day and back to its start on day 50: only days 0 and 50 follow nothing close by.
+    crowd = spark.range(3_000).selectExpr("34.0 + id % 50 / 10000 lat", "-118.0 lon", "1 kind", "cast(id % 100 as int) day")
+    assert positions_within(crowd, 0.2, alike=["kind"], after=("day", 14)).count() == 2_940
+
+
 def reports(folder):
     return [pd.read_parquet(os.path.join(folder, f"{t}.parquet")) for t in ("crimes_2010_2019", "crimes_2020_on")]
 
